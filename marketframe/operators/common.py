@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is broadcast and matched on a constant key, which plans as
-    a broadcast hash join: its size is fixed at one row whatever the data.
+    Each value becomes an uncorrelated scalar subquery, evaluated once and
+    inlined into the plan: no join, and nothing whose size grows with the data.
     """
-    key = "_scalar_key"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-        .drop(key)
-    )
+    for name in one_row.columns:
+        df = df.withColumn(name, one_row.select(name).scalar())
+    return df

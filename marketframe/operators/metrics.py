@@ -114,7 +114,7 @@ def price_movement_stats(dates: DataFrame, stats: DataFrame) -> DataFrame:
 
 def unique_runs(runs: DataFrame) -> DataFrame:
     """Quality-log rows with a repeated run id counted once."""
-    return runs.dropDuplicates(["run_id"])
+    return runs.distinct()
 
 
 def validation_stats(runs: DataFrame) -> DataFrame:

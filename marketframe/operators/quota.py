@@ -79,7 +79,7 @@ def sessionize(calls: DataFrame, window_seconds: int, key: str = "identifier", t
 
 def request_quota(calls: DataFrame, window_seconds: int, limit: int) -> DataFrame:
     """Per call: its count in the key's idle-gap session and whether it is allowed."""
-    unique = calls.dropDuplicates(["call_id"]).select("call_id", "identifier", "called_at")
+    unique = calls.select("call_id", "identifier", "called_at").distinct()
     counted = sessionize(unique, window_seconds)
     return counted.select(
         "call_id", "identifier", "called_at", "call_count", (F.col("call_count") <= limit).alias("allowed")
@@ -88,7 +88,7 @@ def request_quota(calls: DataFrame, window_seconds: int, limit: int) -> DataFram
 
 def request_sessions(calls: DataFrame, window_seconds: int, limit: int) -> DataFrame:
     """Per key and idle-gap session: first and last call, end of quota, calls, denied."""
-    unique = calls.dropDuplicates(["call_id"]).select("call_id", "identifier", "called_at")
+    unique = calls.select("call_id", "identifier", "called_at").distinct()
     counted = sessionize(unique, window_seconds)
     per_session = counted.groupBy("identifier", "session_start").agg(
         F.max("called_at").alias("last_call"),

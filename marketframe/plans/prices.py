@@ -15,12 +15,44 @@ from marketframe import defaults
 from marketframe.operators import bars as bar_ops
 from marketframe.operators import prices as ops
 from marketframe.operators import universe as universe_ops
-from marketframe.sources.tables import read_landed
+from marketframe.schemas import BARS
+from marketframe.session import new_work_dir
+from marketframe.sources.tables import read_landed, table_path
+
+
+_STORED_BARS: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    seen = []
+    while files.hasNext():
+        status = files.next()
+        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(seen))
 
 
 def stored_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The stored daily bar table, derived from every bar landing."""
-    return bar_ops.current_bars(read_landed(spark, root, "bar_landings"))
+    """The stored daily bar table, derived from every bar landing.
+
+    Every report over stored bars shares it, so it is built once per session
+    and set of landed files, written to the checkpoint folder sorted by ticker
+    and date, and read back from there. Landing new files changes the
+    fingerprint and rebuilds it.
+    """
+    path = table_path(root, "bar_landings")
+    key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
+    location = _STORED_BARS.get(key)
+    if location is None:
+        bars = bar_ops.current_bars(read_landed(spark, root, "bar_landings"))
+        location = new_work_dir(spark, "stored-bars")
+        bars.repartition("ticker").sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(location)
+        _STORED_BARS[key] = location
+    return spark.read.schema(BARS.ddl).parquet(location)
 
 
 def top_movers(spark: SparkSession, root: str, k: int = 50) -> DataFrame:

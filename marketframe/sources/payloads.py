@@ -58,7 +58,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     staged = staged.withColumn("series", series)
     note = F.lower(F.col("_top")["Note"])
     status = (
-        F.when((F.trim(F.col("payload")) == "") | (F.size("_top") == 0), F.lit("empty"))
+        F.when(F.col("payload").rlike(r"^\s*$") | (F.size("_top") == 0), F.lit("empty"))
         .when(F.col("_top").isNull(), F.lit("unexpected"))
         .when(F.map_contains_key("_top", "Error Message"), F.lit("error"))
         .when(F.map_contains_key("_top", "Note") & F.coalesce(note.contains(THROTTLE_TEXT), F.lit(False)), F.lit("throttled"))
