@@ -32,9 +32,10 @@ def write_partitioned(
     so readers get min/max skipping on both.
     """
     part = partition_value(df, by, column)
-    staged = df.withColumn(PARTITION_COLUMN, part).repartition(PARTITION_COLUMN)
-    if sort_by:
-        staged = staged.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
+    # Range-partition on (partition, sort keys): a large month is spread over
+    # many tasks, and each task writes files for only a few partitions.
+    staged = df.withColumn(PARTITION_COLUMN, part).repartitionByRange(PARTITION_COLUMN, *sort_by)
+    staged = staged.sortWithinPartitions(PARTITION_COLUMN, *sort_by)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
