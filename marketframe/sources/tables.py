@@ -42,15 +42,3 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
-
-class Landing:
-    """Lazy handles on every landed table under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in LANDED:
-            return read_landed(self.spark, self.root, name)
-        raise AttributeError(name)
