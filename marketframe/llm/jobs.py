@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, packing
-from marketframe.llm.corpus import read_table
+from marketframe.llm import bpe, exact, packing, quality_rules, simhash
+from marketframe.llm.corpus import read_table, stage
+from marketframe.session import new_work_dir
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -41,3 +43,35 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     end = F.lit(bytearray(end_id.to_bytes(4, "little")))
     encoded = docs.select("doc_id", F.concat(encode("text"), end).alias("ids"))
     return packing.pack(packing.cut_pieces(encoded, "ids", capacity), capacity)
+
+
+def distinct_documents(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Which document stays of each group of equal texts, checked against and added to a digest index.
+
+    ``index`` names the persistent table; without one, this run starts an index of its own.
+    """
+    return deduplicate_documents(read_table(spark, root, "documents"), index)
+
+
+def deduplicate_documents(docs: DataFrame, index: str | None = None) -> DataFrame:
+    if index is None:
+        index = f"text_digests_{uuid.uuid4().hex}"
+        exact.create_index(docs.sparkSession, index, new_work_dir(docs.sparkSession, "digest-index"))
+    return exact.deduplicate(docs, index)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document, whether it fails a base rule, and whether it is kept."""
+    return judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Verdicts of the quality rules, with cutoffs proven on the documents labelled good."""
+    measured = stage(quality_rules.measure(docs), "quality-counts")
+    cutoffs = quality_rules.choose_cutoffs(measured, labels.filter("quality = 1"))
+    return quality_rules.judge(measured, cutoffs).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
