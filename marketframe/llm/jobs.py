@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, exact, packing, quality_rules, simhash
+from marketframe.llm import bpe, exact, packing, passages, quality_rules, simhash
 from marketframe.llm.corpus import read_table, stage
 from marketframe.session import new_work_dir
 
@@ -75,3 +75,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = stage(quality_rules.measure(docs), "quality-counts")
     cutoffs = quality_rules.choose_cutoffs(measured, labels.filter("quality = 1"))
     return quality_rules.judge(measured, cutoffs).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that an earlier document has are removed."""
+    cut = passages.remove_repeated(read_table(spark, root, "documents"), length=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
