@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, exact, packing, passages, quality_rules, simhash
+from marketframe.llm import bpe, exact, ngram_classifier, packing, passages, quality_rules, simhash, toxicity
 from marketframe.llm.corpus import read_table, stage
 from marketframe.session import new_work_dir
 
@@ -81,3 +81,33 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages that an earlier document has are removed."""
     cut = passages.remove_repeated(read_table(spark, root, "documents"), length=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def held_out() -> F.Column:
+    """Whether a document is kept from training, decided by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Texts and labels of all labelled documents that are not held out."""
+    known = labels.select("doc_id", F.col(label).alias("label")).filter("label in (0, 1)")
+    return stage(docs.select("doc_id", "text").filter(~held_out()).join(known, "doc_id").select("text", "label"), "training")
+
+
+def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = read_table(spark, root, "documents")
+    model = ngram_classifier.train(training_texts(docs, read_table(spark, root, "labels"), "quality"))
+    score = ngram_classifier.scorer(spark, model)("text")
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """How likely every document is toxic, with the passages that speak for it."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train(docs, training_texts(docs, read_table(spark, root, "labels"), "toxic"))
+    found = docs.select("doc_id", held_out().alias("held_out"), toxicity.scored_texts(model)("text").alias("found"))
+    return found.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= threshold).cast("int").alias("predicted"), "found.passages"
+    )
