@@ -8,10 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, exact, ngram_classifier, packing, passages, quality_rules, simhash, toxicity
+from marketframe.llm import bpe, exact, ngram_classifier, packing, passages, quality_rules, simhash, toxicity, urls
 from marketframe.llm.corpus import read_table, stage
 from marketframe.session import new_work_dir
 
+# Verdict, host with its subdomains, and start of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def tokenizer_definition(path: str | None = None) -> str:
     """The byte-level BPE vocabulary at ``path``, by default the 50k one in ``TOKENIZER_DIR``."""
@@ -111,3 +120,8 @@ def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.5) -> D
     return found.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= threshold).cast("int").alias("predicted"), "found.passages"
     )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which listed rule."""
+    return urls.judge(read_table(spark, root, "pages"), URL_RULES)
