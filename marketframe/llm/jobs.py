@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, exact, ngram_classifier, packing, passages, quality_rules, simhash, toxicity, urls
+from marketframe.llm import bpe, exact, extraction, ngram_classifier, packing, passages, quality_rules, simhash, toxicity, urls
 from marketframe.llm.corpus import read_table, stage
 from marketframe.session import new_work_dir
 
@@ -125,3 +125,9 @@ def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.5) -> D
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which listed rule."""
     return urls.judge(read_table(spark, root, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", extraction.extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
