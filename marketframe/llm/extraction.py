@@ -103,7 +103,7 @@ def blocks(html: str | None) -> list[Block]:
             own, above = opened[-1], opened[-2] if len(opened) > 1 else opened[-1]
             score = PRIOR + PER_WORD * min(text.count(" ") + 1, MOST_WORDS) + LINKED * min(linked / len(raw), 1)
             score += HEADING * (own.tag in ("h1", "h2", "h3")) + IN_ARTICLE * own.in_article
-            score += IS_APART * (own.apart or bool(_LEGAL.match(text)))
+            score += IS_APART * (own.apart or (not own.in_article and bool(_LEGAL.match(text))))
             block = Block(text, score)
             if found:
                 block.near.append((len(found) - 1, NEARNESS / max(depth + len(opened) - 2 * fewest, 1)))

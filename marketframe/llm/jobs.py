@@ -89,7 +89,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages that an earlier document has are removed."""
     cut = passages.remove_repeated(read_table(spark, root, "documents"), length=13)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced.cast("binary"), 256).alias("kept_sha256"))
 
 
 def held_out() -> F.Column:

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -84,38 +85,44 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield _table({"window": found, "key": keys, "start": starts})
 
 
-def _without(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Texts without the words under the windows that start at ``starts``."""
-    for batch in batches:
-        rows = []
-        for key, text, starts in zip(*(column.to_pylist() for column in batch.columns)):
-            words = (text or "").encode().split()
-            edges = np.zeros(len(words) + length + 1, np.int64)
-            at = np.array(starts or [], np.int64)
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + length, -1)
-            kept = np.cumsum(edges)[: len(words)] == 0
-            left = b" ".join(word for word, keep in zip(words, kept.tolist()) if keep)
-            rows.append((key, len(words), len(words) - int(kept.sum()), left.decode()))
-        keys, counts, removed, texts = zip(*rows) if rows else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
-            ["key", "n_words", "n_removed", "kept_text"],
-        )
-
-
-def remove_repeated(docs: DataFrame, length: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without(text: str, starts: np.ndarray, length: int) -> tuple[int, int, str]:
+    """The number of words, how many of them lie under windows from ``starts``, and the text without these."""
+    words = text.encode().split()
+    if not len(starts):
+        return len(words), 0, text
+    edges = np.zeros(len(words) + length + 1, np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + length, -1)
+    kept = np.cumsum(edges)[: len(words)] == 0
+    left = b" ".join(word for word, keep in zip(words, kept.tolist()) if keep)
+    return len(words), len(words) - int(kept.sum()), left.decode()
+
+
+def _cutter(length: int):
+    @F.pandas_udf("n_words bigint, n_removed bigint, kept_text string")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        rows = [without(t or "", np.array([] if s is None else s, np.int64), length) for t, s in zip(texts, starts)]
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
+
+    return cut
+
+
+def remove_repeated(
+    docs: DataFrame, length: int = 13, key: str = "doc_id", text: str = "text", carried: Column | None = None
+) -> DataFrame:
     """Each text without the passages of ``length`` words or more that a document with a smaller key has.
 
     Every word is removed that lies in a window of ``length`` words found in such
     a document; windows are compared by 64-bit hash, on the texts as they came in.
-    Returns one row per input row: key, n_words, n_removed and kept_text, the
-    remaining words joined by single spaces. Null texts have no words. A document
-    with a null key is left whole and removes nothing; rows that repeat a key do
-    not affect each other.
+    Returns one row per input row: key, n_words, n_removed, kept_text and whatever
+    ``carried`` takes along from the row. Where words were removed, the others are
+    joined by single spaces; other texts stay as they were, a null text empty. A
+    document with a null key is left whole and removes nothing; rows that repeat a
+    key do not affect each other.
     """
-    docs = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    compared = docs.filter("key is not null and text is not null")
+    carried = F.lit(None).cast("string") if carried is None else carried
+    docs = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), carried.alias("carried"))
+    compared = docs.select("key", "text").filter("key is not null and text is not null")
 
     seeds = compared.mapInArrow(partial(_seeds, length=length), "window bigint, key bigint")
     everywhere = Window.partitionBy("window")
@@ -128,6 +135,5 @@ def remove_repeated(docs: DataFrame, length: int = 13, key: str = "doc_id", text
     later = windows.withColumn("first", F.min("key").over(everywhere)).filter("first < key")
     starts = stage(later.groupBy("key").agg(F.collect_set(F.col("start").cast("int")).alias("starts")), "repeated-windows")
 
-    cut = docs.join(starts, "key", "left").select("key", "text", "starts")
-    cut = cut.mapInArrow(partial(_without, length=length), "key bigint, n_words bigint, n_removed bigint, kept_text string")
-    return cut.withColumnRenamed("key", key)
+    cut = docs.join(starts, "key", "left").select("key", "carried", _cutter(length)("text", "starts").alias("cut"))
+    return cut.select(F.col("key").alias(key), "cut.*", "carried")
