@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct fragments remembered per Python process, about 200 bytes each.
-REMEMBERED_FRAGMENTS = 500_000
+REMEMBERED_FRAGMENTS = 300_000
 
 # White space beyond ASCII: a cut after one of these could change how a run of spaces is split.
 _WIDE_SPACE = re.compile("[\x85\xa0  -     　]")

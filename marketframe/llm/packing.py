@@ -81,9 +81,10 @@ def cut_pieces(docs: DataFrame, ids: str, capacity: int = 2048, key: str = "doc_
             i.alias("piece"), start.cast("bigint").alias("start"), length.alias("length"), F.crc32(packed).alias("ids_crc32")
         )
 
-    counted = docs.select(key, ids, token_count(ids).alias("_total")).filter("_total > 0").withColumn("_first", first)
+    counted = docs.select(key, ids, token_count(ids).alias("_total")).withColumn("_first", first)
     last = F.ceil((F.col("_total") - F.col("_first")) / capacity).cast("int")
-    return counted.select(key, F.inline(F.transform(F.sequence(F.lit(0), last), piece)))
+    cut = F.when(F.col("_total") > 0, F.transform(F.sequence(F.lit(0), last), piece))
+    return counted.select(key, F.inline(cut))
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
