@@ -45,7 +45,7 @@ ARTICLE_NAMES = set("article articlebody body content entry main post prose stor
 ABOUT_LAYOUT = {"with", "without", "has", "no", "layout", "wrapper"}
 
 # Costs, in the units of the classifier's score.
-PRIOR, PER_WORD, MOST_WORDS, HEADING, LINKED, IN_ARTICLE, IS_APART = -0.75, 0.05, 40, 0.5, -4.0, 2.0, -10.0
+PRIOR, PER_WORD, MOST_WORDS, HEADING, LINKED, IN_ARTICLE, IS_APART = -0.75, 0.1, 30, 0.5, -4.0, 2.0, -10.0
 NEARNESS = 2.0
 
 _MARKUP = re.compile(
