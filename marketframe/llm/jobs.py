@@ -101,7 +101,9 @@ def held_out() -> F.Column:
 def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Texts and labels of all labelled documents that are not held out."""
     known = labels.select("doc_id", F.col(label).alias("label")).filter("label in (0, 1)")
-    return stage(docs.select("doc_id", "text").filter(~held_out()).join(known, "doc_id").select("text", "label"), "training")
+    texts = docs.select("doc_id", "text").filter(~held_out())
+    # Merged at every size: a table of labels that still fits in memory would not stay so.
+    return stage(texts.join(known.hint("merge"), "doc_id").select("text", "label"), "training")
 
 
 def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
