@@ -62,15 +62,15 @@ def trading_days(spark: SparkSession, calendar: DataFrame, first: dt.date, last:
     return trading_day_flags(spark, calendar, first, last).where("is_trading_day").select("date")
 
 
-def next_trading_day(
-    spark: SparkSession, calendar: DataFrame, first: dt.date, last: dt.date, lookahead_days: int = 370
-) -> DataFrame:
+def next_trading_day(spark: SparkSession, calendar: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """For every date of a span, the first trading day strictly after it.
 
-    The spine extends past the span so that the last dates find their next
-    session. The running minimum runs over the date spine only.
+    The spine reaches a week past the span and the last listed date. After that
+    date every weekday is a session, so the last dates always find theirs. The
+    running minimum runs over the date spine only.
     """
-    flags = trading_day_flags(spark, calendar, first, last + dt.timedelta(days=lookahead_days))
+    listed = calendar.agg(F.max("cal_date")).collect()[0][0] or last
+    flags = trading_day_flags(spark, calendar, first, max(last, listed) + dt.timedelta(days=7))
     following = Window.orderBy("date").rowsBetween(1, Window.unboundedFollowing)
     nxt = flags.select(
         "date", F.min(F.when(F.col("is_trading_day"), F.col("date"))).over(following).alias("next_day")

@@ -24,6 +24,7 @@ from marketframe.operators import serving as srv
 from marketframe.operators import stored
 from marketframe.operators import universe as uni
 from marketframe.operators.bars import current_bars as build_current_bars
+from marketframe.plans.prices import stored_bars
 from marketframe.plans.quality import option_batches
 from marketframe.sinks import files
 from marketframe.sinks.store import Store, new_store
@@ -78,7 +79,7 @@ def daily_bar_load(
     calendar = read_landed(spark, root, "trading_calendar")
     payloads = read_landed(spark, root, "bar_payloads").where(F.to_date("requested_at") == date_lit(run_date))
     classified = files.materialize(spark, pay.classify_payloads(payloads), "classified-payloads")
-    store.append("quarantine", pay.quarantine(classified))
+    store.replace_keys("quarantine", pay.quarantine(classified), ["payload_id"])
     parsed = pay.parse_daily_bars(classified)
     counts = classified.agg(
         F.count(F.lit(1)).alias("payloads"), F.count_if(F.col("status") == pay.STATUS_OK).alias("ok_payloads")
@@ -165,14 +166,14 @@ def _option_statuses(spark: SparkSession, chains: DataFrame, calendar: DataFrame
 def load_option_snapshots(spark: SparkSession, chains: DataFrame, calendar: DataFrame, store: Store) -> DataFrame:
     """Validate and store every snapshot in ``chains``; returns one status row per snapshot.
 
-    Only loaded snapshots are merged into the options table, rewriting the day
-    partitions they touch. Failed snapshots are recorded in the quality log.
+    Loaded snapshots replace what the options table holds of them; snapshots that
+    do not load leave nothing there. Other snapshots stay. Failed ones are recorded
+    in the quality log.
     """
     statuses = files.materialize(spark, _option_statuses(spark, chains, calendar), "option-statuses")
     loaded = statuses.where(F.col("status") == "loaded").select("snapshot_ts")
     quotes = option_batches(chains.join(loaded, "snapshot_ts", "left_semi"))
-    options = stored.upsert_options(quotes)
-    store.write_options(options)
+    store.replace_snapshots(stored.upsert_options(quotes), statuses.select("snapshot_ts"))
     log = statuses.where(F.col("validation_success").isNotNull()).select(
         F.lit("options_intraday").alias("dag_id"),
         F.date_format("snapshot_ts", "yyyy-MM-dd'T'HH:mm:ss").alias("run_id"),
@@ -182,9 +183,8 @@ def load_option_snapshots(spark: SparkSession, chains: DataFrame, calendar: Data
         F.size("warnings").cast("int").alias("warning_count"),
     )
     store.replace_keys("quality_log", log, ["dag_id", "run_id"])
-    if store.exists("options"):
-        docs = srv.option_snapshot_documents(store.read_options(), defaults.OPTIONS_TTL_SECONDS)
-        store.replace_keys("documents", docs.select("doc_key", "document", "expires_at"), ["doc_key"])
+    docs = srv.option_snapshot_documents(store.read_options(), defaults.OPTIONS_TTL_SECONDS)
+    store.replace_keys("documents", docs.select("doc_key", "document", "expires_at"), ["doc_key"])
     return statuses.drop("validation_success")
 
 
@@ -193,13 +193,15 @@ def option_snapshot_load(
     root: str,
     snapshot_ts: dt.datetime | None = None,
     store: Store | None = None,
-    raise_on_failure: bool = False,
+    raise_on_failure: bool | None = None,
 ) -> DataFrame:
     """The option job for one snapshot time, or for every snapshot when none is given.
 
-    With ``raise_on_failure`` a failed snapshot fails the run after its verdict
-    has been recorded, as a scheduled run should.
+    With ``raise_on_failure``, the default for a single snapshot, a failed one
+    fails the run after its verdict has been recorded.
     """
+    if raise_on_failure is None:
+        raise_on_failure = snapshot_ts is not None
     store = store or new_store(spark, "option-load")
     chains = read_landed(spark, root, "option_chains")
     if snapshot_ts is not None:
@@ -219,18 +221,20 @@ def corporate_actions_load(
     lookback_days: int = defaults.ACTION_LOOKBACK_DAYS,
     store: Store | None = None,
 ) -> DataFrame:
-    """Dividends and splits of the look-back window, merged, plus adjusted bars."""
+    """Merge the look-back window's dividends and splits into the stored tables and adjust all bars.
+
+    Stored rows older than the window stay. Bars are adjusted by every known
+    split, however old.
+    """
     store = store or new_store(spark, "actions-load")
     actions = act.normalize_corporate_actions(read_landed(spark, root, "corporate_actions"))
     recent = act.recent_actions(actions, F.date_sub(date_lit(as_of.date()), lookback_days))
-    dividends = stored.upsert_dividends(recent)
-    splits = stored.upsert_splits(recent)
-    store.write("dividends", dividends)
-    store.write("splits", splits)
+    key = ["ticker", "ex_date"]
+    store.merge("dividends", stored.upsert_dividends(recent), schemas.DIVIDENDS.ddl, key, ["payment_date", "amount"])
+    store.merge("splits", stored.upsert_splits(recent), schemas.SPLITS.ddl, key, ["split_ratio"])
     dividends = store.read("dividends", schemas.DIVIDENDS.ddl)
     splits = store.read("splits", schemas.SPLITS.ddl)
-    bars = build_current_bars(read_landed(spark, root, "bar_landings"))
-    store.write("adjusted_bars", adjust.split_adjusted_bars(bars, splits))
+    store.write("adjusted_bars", adjust.split_adjusted_bars(stored_bars(spark, root), stored.upsert_splits(actions)))
     long_div = dividends.select(
         "ticker", F.lit(act.DIVIDEND).alias("action_type"), "ex_date", "amount",
         F.lit(None).cast(schemas.RATIO).alias("split_ratio"), "payment_date", "currency",
@@ -280,8 +284,7 @@ def daily_metrics_load(
     calendar = read_landed(spark, root, "trading_calendar")
     dates = cal.trading_days(spark, calendar, first, last)
     active = uni.active_universe(uni.build_universe(read_landed(spark, root, "ticker_lists")))
-    bars = build_current_bars(read_landed(spark, root, "bar_landings"))
-    daily = m.daily_metrics(dates, bars, active, read_landed(spark, root, "validation_runs"))
+    daily = m.daily_metrics(dates, stored_bars(spark, root), active, read_landed(spark, root, "validation_runs"))
     rows = m.metrics_long(daily)
     if store.exists("metrics"):
         old = store.read("metrics", rows.schema)
@@ -296,6 +299,6 @@ def export_bars_csv(
 ) -> DataFrame:
     """Write recent stored bars as CSV with a header; return the rows read back."""
     location = location or new_work_dir(spark, "bars-csv")
-    bars = build_current_bars(read_landed(spark, root, "bar_landings")).where(F.col("date") >= date_lit(since))
+    bars = stored_bars(spark, root).where(F.col("date") >= date_lit(since))
     files.export_csv(bars, location)
     return files.read_csv(spark, location, schemas.BARS.ddl)

@@ -14,6 +14,8 @@ from marketframe.operators import options as opt_ops
 from marketframe.operators import quality as q
 from marketframe.operators.bars import current_bars
 from marketframe.operators.stored import upsert_indicators
+from marketframe.sinks.files import materialize
+from marketframe.sinks.store import Store, new_store
 from marketframe.sources.indicators import combine_indicators, parse_macro_series, parse_volatility_index
 from marketframe.sources.options import flatten_option_chains
 from marketframe.sources.tables import read_landed
@@ -45,12 +47,16 @@ def bar_verdicts(batches: DataFrame) -> DataFrame:
     )
 
 
-def validation_verdict(spark: SparkSession, root: str) -> DataFrame:
-    return bar_verdicts(bar_batches(spark, root))
+def validation_verdict(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Every bar run's verdict, recorded in the quality log."""
+    store = store or new_store(spark, "quality")
+    verdicts = materialize(spark, bar_verdicts(bar_batches(spark, root)), "verdicts")
+    store.replace_keys("quality_log", verdicts, ["dag_id", "run_id"])
+    return verdicts
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
-    return q.validation_report(validation_verdict(spark, root), "bars")
+    return q.validation_report(bar_verdicts(bar_batches(spark, root)), "bars")
 
 
 def bar_rule_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -90,11 +96,13 @@ def conform_options(spark: SparkSession, root: str) -> DataFrame:
     return conform_ops.conform_options(flatten_option_chains(read_landed(spark, root, "option_chains")))
 
 
-def gated_bar_history(spark: SparkSession, root: str) -> DataFrame:
-    """The bar table rebuilt from the landings of runs whose validation passed."""
+def gated_bar_history(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """The bar table rebuilt and stored from the landings of runs whose validation passed."""
+    store = store or new_store(spark, "gated-bars")
     landings = read_landed(spark, root, "bar_landings")
-    passed = validation_verdict(spark, root).where("validation_success").select("run_id")
-    return current_bars(landings.join(passed, "run_id", "left_semi"))
+    passed = validation_verdict(spark, root, store).where("validation_success").select("run_id")
+    store.write_bars(current_bars(landings.join(passed, "run_id", "left_semi")))
+    return store.read_bars()
 
 
 def approx_daily_tickers(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:

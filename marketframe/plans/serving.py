@@ -13,13 +13,23 @@ from marketframe.operators import serving as srv
 from marketframe.plans.calendar import calendar
 from marketframe.plans.prices import stored_bars
 from marketframe.plans.tables import build_universe, stored_options
+from marketframe.sinks.files import materialize
+from marketframe.sinks.store import Store, new_store
 from marketframe.sources.tables import read_landed
 
 
 def latest_price_documents(
-    spark: SparkSession, root: str, as_of: dt.datetime = defaults.AS_OF, ttl: int = defaults.PRICE_TTL_SECONDS
+    spark: SparkSession,
+    root: str,
+    as_of: dt.datetime = defaults.AS_OF,
+    ttl: int = defaults.PRICE_TTL_SECONDS,
+    store: Store | None = None,
 ) -> DataFrame:
-    return srv.latest_price_documents(stored_bars(spark, root), as_of, ttl)
+    """Each ticker's latest price as an expiring document, published to the document table."""
+    store = store or new_store(spark, "documents")
+    documents = materialize(spark, srv.latest_price_documents(stored_bars(spark, root), as_of, ttl), "price-documents")
+    store.replace_keys("documents", documents, ["doc_key"])
+    return documents
 
 
 def lookup_documents(

@@ -21,7 +21,8 @@ from marketframe.operators import stored
 from marketframe.operators import universe as uni
 from marketframe.plans.prices import stored_bars
 from marketframe.plans.quality import stored_indicators
-from marketframe.sinks.merge import merge_into
+from marketframe.sinks.files import materialize
+from marketframe.sinks.store import Store, new_store
 from marketframe.sources import actions as act
 from marketframe.sources import payloads as pay
 from marketframe.sources.indicators import parse_macro_series, parse_volatility_index
@@ -45,8 +46,11 @@ def stored_options(spark: SparkSession, root: str) -> DataFrame:
     return stored.upsert_options(flatten_option_chains(read_landed(spark, root, "option_chains")))
 
 
-def upsert_options(spark: SparkSession, root: str) -> DataFrame:
-    return stored_options(spark, root)
+def upsert_options(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Store every landed snapshot's quotes by day; snapshots stored before are replaced."""
+    store = store or new_store(spark, "options")
+    store.replace_snapshots(stored_options(spark, root), read_landed(spark, root, "option_chains").select("snapshot_ts"))
+    return store.read_options()
 
 
 def upsert_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +158,12 @@ def classified_payloads(spark: SparkSession, root: str) -> DataFrame:
     return pay.classify_payloads(read_landed(spark, root, "bar_payloads"))
 
 
-def classify_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return classified_payloads(spark, root).drop("series")
+def classify_payloads(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Status of every payload; those that are not ok are quarantined once each."""
+    store = store or new_store(spark, "payloads")
+    classified = materialize(spark, classified_payloads(spark, root).drop("series"), "classified-payloads")
+    store.replace_keys("quarantine", pay.quarantine(classified), ["payload_id"])
+    return classified
 
 
 def parse_daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -187,20 +195,23 @@ def upsert_bars(
     root: str,
     cutoff: dt.datetime = dt.datetime(2024, 10, 1),
     as_of: dt.datetime = defaults.AS_OF,
+    store: Store | None = None,
 ) -> DataFrame:
-    """Merge JSON bars requested from ``cutoff`` into the table stored before it."""
-    landings = read_landed(spark, root, "bar_landings").where(F.col("fetched_at") < ts_lit(cutoff))
-    target = bar_ops.current_bars(landings)
+    """Merge JSON bars requested from ``cutoff`` into the table stored before it.
+
+    Only the months that the batch touches are rewritten. The store's table
+    ``bar_merges`` gets the size of the batch and how many rows it inserted and
+    updated.
+    """
+    store = store or new_store(spark, "bars")
+    if not store.exists("bars"):
+        landings = read_landed(spark, root, "bar_landings").where(F.col("fetched_at") < ts_lit(cutoff))
+        store.write_bars(bar_ops.current_bars(landings))
     payloads = read_landed(spark, root, "bar_payloads").where(F.col("requested_at") >= ts_lit(cutoff))
     batch = stored.bar_batch_from_payloads(pay.parse_daily_bars(pay.classify_payloads(payloads)))
-    return merge_into(
-        target,
-        batch,
-        ["ticker", "date"],
-        ["open", "high", "low", "close", "volume"],
-        on_update={"updated_at": ts_lit(as_of)},
-        on_insert={"created_at": ts_lit(as_of), "updated_at": F.lit(None), "adjusted_for_splits": F.lit(False)},
-    )
+    counts = store.upsert_bars(materialize(spark, batch, "bar-batch"), ts_lit(as_of))
+    store.append("bar_merges", counts.withColumn("merged_at", ts_lit(as_of)))
+    return store.read_bars()
 
 
 def build_universe(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ gets a fresh folder of its own, so tests and single-machine runs work too.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,7 +55,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/marketframe/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/marketframe/{purpose}/{uuid.uuid4().hex}"

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from marketframe.session import new_work_dir
 
 PARTITION_COLUMN = "part"
+# Spark's own format for CSV stops at milliseconds.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 def partition_value(df: DataFrame, by: str, column: str) -> F.Column:
@@ -67,7 +69,7 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def export_csv(df: DataFrame, location: str) -> None:
     """CSV files with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(location)
+    df.write.mode("overwrite").options(header=True, timestampNTZFormat=MICROSECONDS).csv(location)
 
 
 def read_csv(spark: SparkSession, location: str, ddl: str) -> DataFrame:

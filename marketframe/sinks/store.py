@@ -63,10 +63,31 @@ class Store:
         return self.spark.createDataFrame(counts)
 
     # Options, partitioned by day of snapshot.
-    def write_options(self, options: DataFrame) -> None:
-        files.write_partitioned(
-            options.select(*schemas.OPTIONS.columns), self.path("options"), "day", "snapshot_ts", ("ticker", "expiration")
-        )
+    def replace_snapshots(self, options: DataFrame, snapshots: DataFrame) -> None:
+        """Store ``options`` in place of all rows of exactly these ``snapshots``.
+
+        Other snapshots of the same days stay. Only the touched days are
+        rewritten; a day that ends without rows keeps an empty file.
+        """
+        options = options.select(*schemas.OPTIONS.columns)
+        day = files.partition_value(options, "day", "snapshot_ts").alias(files.PARTITION_COLUMN)
+        held = None
+        if self.exists("options"):
+            ddl = f"{schemas.OPTIONS.ddl}, {files.PARTITION_COLUMN} string"
+            touched = snapshots.select(day).distinct()
+            # One row per day, so it fits in memory however many quotes there are.
+            held = self.spark.read.schema(ddl).parquet(self.path("options"))
+            held = held.join(F.broadcast(touched), files.PARTITION_COLUMN, "left_semi")
+            kept = held.join(snapshots.select("snapshot_ts").distinct(), "snapshot_ts", "left_anti")
+            options = kept.select(*options.columns).unionByName(options)
+        merged = files.materialize(self.spark, options, "options-merge")
+        emptied = []
+        if held is not None:
+            days = held.select(files.PARTITION_COLUMN).distinct()
+            emptied = days.join(merged.select(day).distinct(), files.PARTITION_COLUMN, "left_anti").collect()
+        files.write_partitioned(merged, self.path("options"), "day", "snapshot_ts", ("ticker", "expiration"))
+        for row in emptied:
+            files.write_table(merged.limit(0), f"{self.path('options')}/{files.PARTITION_COLUMN}={row[0]}")
 
     def read_options(self) -> DataFrame:
         return files.read_partitioned(self.spark, self.path("options"), schemas.OPTIONS.ddl)
@@ -81,6 +102,13 @@ class Store:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def merge(self, name: str, batch: DataFrame, ddl: str, key: list[str], update_cols: list[str]) -> None:
+        """Upsert a one-row-per-key batch: matches replace ``update_cols``, other stored rows stay."""
+        if self.exists(name):
+            merged = merge_into(self.read(name, ddl), batch, key, update_cols)
+            batch = files.materialize(self.spark, merged, f"{name}-merge")
+        self.write(name, batch)
+
     def replace_keys(self, name: str, df: DataFrame, key: list[str]) -> None:
         """Last write wins per key: rows of ``df`` replace stored rows with the same key."""
         if self.exists(name):

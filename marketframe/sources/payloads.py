@@ -20,13 +20,26 @@ THROTTLE_TEXT = "thank you for using"
 
 STATUS_OK = "ok"
 
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _json_object(text: Column) -> Column:
+    """The fields of a text that is one JSON object and nothing else; null for any other text.
+
+    The reader stops after the first value, so the text is read as the only
+    entry of an array, which text after the object makes invalid.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
+    return F.when(F.size(values) == 1, values[0])
+
 
 def _valid_date_key(k: Column) -> Column:
     return k.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(k, "yyyy-MM-dd").isNotNull()
 
 
 def _is_number(v: Column) -> Column:
-    return v.isNotNull() & F.trim(v).try_cast("double").isNotNull()
+    return v.isNotNull() & F.trim(v).try_cast("decimal(38,4)").isNotNull()
 
 
 def _is_integer(v: Column) -> Column:
@@ -49,12 +62,13 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     Status is the first that applies: empty, unexpected (not a JSON object),
     error, throttled, unexpected (no series), bad_field, ok.
     """
-    top = F.from_json(F.col("payload"), "map<string,string>")
+    top = _json_object(F.col("payload"))
     staged = payloads.dropDuplicates(["payload_id"]).select(
         "payload_id", "ticker", "requested_at", "payload", top.alias("_top")
     )
-    series_text = F.col("_top")[SERIES_KEY]
-    series = F.from_json(series_text, "map<string,map<string,string>>")
+    # Entries are parsed one by one, so that one that is no object is a bad field, not a bad payload.
+    entries = F.from_json(F.col("_top")[SERIES_KEY], "map<string,string>")
+    series = F.transform_values(entries, lambda day, entry: F.from_json(entry, "map<string,string>"))
     staged = staged.withColumn("series", series)
     note = F.lower(F.col("_top")["Note"])
     status = (
