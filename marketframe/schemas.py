@@ -37,6 +37,10 @@ LANDED = {
         "ticker string, date date, open double, high double, low double, close double, volume bigint, "
         "vendor string, run_id bigint, fetched_at timestamp_ntz"
     ),
+    "bar_archive": (
+        "ticker string, date date, open double, high double, low double, close double, volume bigint, "
+        "delivery_id bigint, delivered_at timestamp_ntz"
+    ),
     "bar_payloads": (
         "payload_id bigint, ticker string, requested_at timestamp_ntz, payload string"
     ),

@@ -92,6 +92,10 @@ class Store:
     def read_options(self) -> DataFrame:
         return files.read_partitioned(self.spark, self.path("options"), schemas.OPTIONS.ddl)
 
+    def write_monthly(self, name: str, bars: DataFrame) -> None:
+        """Bar rows of any columns, partitioned by month of date."""
+        files.write_partitioned(bars, self.path(name), "month", "date", ("ticker", "date"))
+
     # Whole tables.
     def write(self, name: str, df: DataFrame) -> None:
         files.write_table(df, self.path(name))
