@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe import defaults
 from marketframe.functions.columns import plus_seconds, ts_lit
-from marketframe.operators import activity, history, stored
+from marketframe.operators import activity, feeds, history, stored
 from marketframe.operators import calendar as cal
 from marketframe.plans import tables
 from marketframe.plans.calendar import calendar, session_dates
@@ -20,7 +20,7 @@ from marketframe.sinks.store import Store, new_store
 from marketframe.sources import payloads as pay
 from marketframe.sources.indicators import combine_indicators, parse_macro_series, parse_volatility_index
 from marketframe.sources.options import flatten_option_chains
-from marketframe.sources.tables import read_landed
+from marketframe.sources.tables import read_landed, table_path
 
 MARKET_STATS_KEY = "market:stats:latest"
 
@@ -130,3 +130,9 @@ def feed_reconciliation(spark: SparkSession, root: str, store: Store | None = No
     compared = materialize(spark, activity.compare_feeds(stored_bars(spark, root), json), "compared-feeds")
     store.write("feed_differences", compared.filter("status = 'differing'").drop("status"))
     return activity.feed_reconciliation(compared)
+
+
+def feed_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns of the tabular, option and JSON feeds: how many rows lack them or have another type."""
+    bars, options, json = (spark.read.parquet(table_path(root, name)) for name in ("bar_landings", "option_chains", "bar_payloads"))
+    return feeds.check_bars(bars).union(feeds.check_options(options)).union(feeds.check_json(json))

@@ -24,7 +24,7 @@ STATUS_OK = "ok"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _json_object(text: Column) -> Column:
+def json_object(text: Column) -> Column:
     """The fields of a text that is one JSON object and nothing else; null for any other text.
 
     The reader stops after the first value, so the text is read as the only
@@ -38,11 +38,11 @@ def _valid_date_key(k: Column) -> Column:
     return k.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(k, "yyyy-MM-dd").isNotNull()
 
 
-def _is_number(v: Column) -> Column:
+def is_number(v: Column) -> Column:
     return v.isNotNull() & F.trim(v).try_cast("decimal(38,4)").isNotNull()
 
 
-def _is_integer(v: Column) -> Column:
+def is_integer(v: Column) -> Column:
     return v.isNotNull() & F.trim(v).rlike(r"^[+-]?\d+$") & F.trim(v).try_cast("bigint").isNotNull()
 
 
@@ -51,7 +51,7 @@ def _entry_is_bad(e: Column) -> Column:
     bad = ~_valid_date_key(e["key"]) | v.isNull()
     for name, field in FIELDS.items():
         value = v[field]
-        bad = bad | (~_is_integer(value) if name == "volume" else ~_is_number(value))
+        bad = bad | (~is_integer(value) if name == "volume" else ~is_number(value))
     return F.coalesce(bad, F.lit(True))
 
 
@@ -62,7 +62,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     Status is the first that applies: empty, unexpected (not a JSON object),
     error, throttled, unexpected (no series), bad_field, ok.
     """
-    top = _json_object(F.col("payload"))
+    top = json_object(F.col("payload"))
     staged = payloads.dropDuplicates(["payload_id"]).select(
         "payload_id", "ticker", "requested_at", "payload", top.alias("_top")
     )

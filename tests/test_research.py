@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe import schemas
-from marketframe.operators import activity, bars, history
+from marketframe.operators import activity, bars, feeds, history
 from marketframe.plans import research
 from marketframe.plans.prices import stored_bars
 from marketframe.sinks.store import new_store
@@ -136,3 +136,22 @@ def test_validation_documents_expire(spark, sf001):
     documents = research.validation_documents(spark, sf001)
     assert documents.filter("found <> (expires_at > timestamp_ntz'2024-12-31 23:59:59')").isEmpty()
     assert documents.filter(F.get_json_object("document", "$.success").cast("boolean") != F.col("success")).isEmpty()
+
+
+def test_absent_columns_are_reported_not_raised(spark):
+    """Vendor responses made up for this test."""
+    bars_feed = spark.createDataFrame([("A", 1.0, 2)] * 3, "ticker string, open double, volume int")
+    found = {r["column_name"]: (r["missing"], r["wrong_type"], r["passed"]) for r in feeds.check_bars(bars_feed).collect()}
+    assert found["ticker"] == found["open"] == (0, 0, True) and found["date"] == found["close"] == (3, 0, False)
+    assert found["volume"] == (0, 3, True)
+
+    chain = "chain_id bigint, ticker string, calls array<struct<strike: double, bid: double>>, puts array<struct<strike: double>>"
+    chains = spark.createDataFrame([(1, "A", [(1.0, 2.0)] * 2, [(1.0,)]), (1, "A", [(1.0, 2.0)] * 2, [(1.0,)]), (2, "A", None, [(3.0,)])], chain)
+    found = {r["column_name"]: (r["total"], r["missing"]) for r in feeds.check_options(chains).collect()}
+    assert found["strike"] == (4, 0) and found["bid"] == (4, 2) and found["ask"] == found["expiration"] == (4, 4)
+
+    entry = '"1. open": "1", "2. high": "x", "3. low": null, "4. close": "1.5"'
+    payload = '{"Time Series (Daily)": {"2024-01-02": {%s}, "2024-01-03": 5}}' % entry
+    rows = [(1, payload), (1, payload), (2, '{"Time Series (Daily)": 5}'), (3, "no json")]
+    found = feeds.check_json(spark.createDataFrame(rows, "payload_id bigint, payload string")).collect()
+    assert [(r["total"], r["missing"], r["wrong_type"]) for r in found] == [(2, 1, 0), (2, 1, 1), (2, 1, 1), (2, 1, 0), (2, 2, 0)]
