@@ -5,9 +5,9 @@ idle gap longer than the window: the count is the call's position in its
 idle-gap session. Denied calls count too.
 
 A single API key can make a large share of all calls, so calls are never
-ordered per key in one task. They are ordered per (key, day) instead, and a
-small per-(key, day) summary carries the running session across day
-boundaries: one row per key and day, ordered per key by a window.
+ordered per key in one task. They are ordered per (key, hour) instead, and a
+small summary carries the running session across the hours: one row per key and
+hour with calls, ordered per key by a window.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def sessionize(calls: DataFrame, window_seconds: int, key: str = "identifier", t
 
     Input rows must be unique per ``tie``.
     """
-    bucketed = calls.withColumn("_bucket", F.to_date(ts))
+    bucketed = calls.withColumn("_bucket", F.date_trunc("hour", ts))
     w_local = Window.partitionBy(key, "_bucket").orderBy(ts, tie)
     local = bucketed.withColumn("_prev", F.lag(ts).over(w_local)).withColumn(
         "_break", F.coalesce(_gap_exceeds(F.col(ts), F.col("_prev"), window_seconds), F.lit(False)).cast("int")
@@ -42,31 +42,31 @@ def sessionize(calls: DataFrame, window_seconds: int, key: str = "identifier", t
         F.max(ts).alias("_last"),
         F.max("_idx").alias("_breaks"),
         F.max_by("_local_start", "_idx").alias("_tail_start"),
-        # Size of the day's last local session: position of its last call.
+        # Size of the hour's last local session: position of its last call.
         F.max_by("_pos", F.struct("_idx", "_pos")).alias("_tail"),
     )
-    w_days = Window.partitionBy(key).orderBy("_bucket")
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(w_days)).withColumn(
+    w_hours = Window.partitionBy(key).orderBy("_bucket")
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(w_hours)).withColumn(
         "_fresh", F.col("_prev_last").isNull() | _gap_exceeds(F.col("_first"), F.col("_prev_last"), window_seconds)
     )
     reset = F.col("_fresh") | (F.col("_breaks") > 0)
     summary = summary.withColumn("_reset", reset).withColumn(
         "_c", F.when(reset, F.col("_tail")).otherwise(F.col("_n"))
     ).withColumn(
-        "_group", F.sum(F.col("_reset").cast("int")).over(w_days.rowsBetween(Window.unboundedPreceding, 0))
+        "_group", F.sum(F.col("_reset").cast("int")).over(w_hours.rowsBetween(Window.unboundedPreceding, 0))
     )
     w_group = Window.partitionBy(key, "_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     summary = summary.withColumn("_carry_out", F.sum("_c").over(w_group)).withColumn(
         "_start_out",
         F.last(F.when(reset, F.col("_tail_start")), ignorenulls=True).over(
-            w_days.rowsBetween(Window.unboundedPreceding, 0)
+            w_hours.rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
     summary = summary.select(
         key,
         "_bucket",
-        F.when(F.col("_fresh"), F.lit(0)).otherwise(F.lag("_carry_out").over(w_days)).alias("_carry_in"),
-        F.when(~F.col("_fresh"), F.lag("_start_out").over(w_days)).alias("_start_in"),
+        F.when(F.col("_fresh"), F.lit(0)).otherwise(F.lag("_carry_out").over(w_hours)).alias("_carry_in"),
+        F.when(~F.col("_fresh"), F.lag("_start_out").over(w_hours)).alias("_start_in"),
     )
     joined = local.join(summary, [key, "_bucket"])
     first_session = F.col("_idx") == 0

@@ -80,12 +80,6 @@ def option_snapshot_documents(options: DataFrame, ttl: int) -> DataFrame:
     )
 
 
-def last_write_wins(documents: DataFrame, order_col: str = "expires_at") -> DataFrame:
-    """Keep the latest written document of each key."""
-    w = Window.partitionBy("doc_key").orderBy(F.col(order_col).desc())
-    return documents.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def alert_rows(runs: DataFrame, flags: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """An info alert per failed validation run and per closed weekday in [first, last]."""
     in_range = F.to_date("validation_timestamp").between(date_lit(first), date_lit(last))

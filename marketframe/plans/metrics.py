@@ -70,10 +70,3 @@ def health_summary(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
 
 def validation_failures(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return m.validation_failures(session_dates(spark, root), read_landed(spark, root, "validation_runs"), days)
-
-
-def metrics_rows(
-    spark: SparkSession, root: str, first: dt.date = defaults.FIRST_SESSION, last: dt.date = defaults.LAST_SESSION
-) -> DataFrame:
-    """Daily metrics of [first, last] as one row per present metric."""
-    return m.metrics_long(daily_metrics(spark, root, first, last))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe import defaults
 from marketframe.operators import bars as bar_ops
@@ -17,46 +18,52 @@ from marketframe.operators import prices as ops
 from marketframe.operators import universe as universe_ops
 from marketframe.schemas import BARS
 from marketframe.session import new_work_dir
+from marketframe.sinks.files import PARTITION_COLUMN, write_partitioned
 from marketframe.sources.tables import read_landed, table_path
 
-
 _STORED_BARS: dict[tuple, str] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    """Size, number of files and time of change of what lies at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    seen = []
-    while files.hasNext():
-        status = files.next()
-        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(seen))
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
-def stored_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The stored daily bar table, derived from every bar landing.
+def _stored_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily bar table by month, derived from every bar landing.
 
     Every report over stored bars shares it, so it is built once per session
-    and set of landed files, written to the checkpoint folder sorted by ticker
-    and date, and read back from there. Landing new files changes the
-    fingerprint and rebuilds it.
+    and set of landed files, written to the checkpoint folder partitioned by
+    month, and read back from there. Landing new files changes the fingerprint
+    and rebuilds it.
     """
     path = table_path(root, "bar_landings")
     key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
     location = _STORED_BARS.get(key)
     if location is None:
-        bars = bar_ops.current_bars(read_landed(spark, root, "bar_landings"))
         location = new_work_dir(spark, "stored-bars")
-        bars.repartition("ticker").sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(location)
+        write_partitioned(bar_ops.current_bars(read_landed(spark, root, "bar_landings")), location, "month", "date", ("ticker", "date"))
         _STORED_BARS[key] = location
-    return spark.read.schema(BARS.ddl).parquet(location)
+    return spark.read.schema(f"{BARS.ddl}, {PARTITION_COLUMN} string").parquet(location)
+
+
+def stored_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily bar table."""
+    return _stored_bars(spark, root).drop(PARTITION_COLUMN)
+
+
+def latest_month(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars of the last month that has any; the other months' files are not read."""
+    bars = _stored_bars(spark, root)
+    last = bars.agg(F.max(PARTITION_COLUMN)).collect()[0][0]
+    return bars.filter(F.col(PARTITION_COLUMN) == last).drop(PARTITION_COLUMN)
 
 
 def top_movers(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
-    return ops.top_movers(stored_bars(spark, root), k)
+    return ops.top_movers(latest_month(spark, root), k)
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +71,7 @@ def latest_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_session(spark: SparkSession, root: str) -> DataFrame:
-    return ops.latest_session(stored_bars(spark, root))
+    return ops.latest_session(latest_month(spark, root))
 
 
 def day_change(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +127,3 @@ def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_incomplete_bars(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.drop_incomplete_bars(normalize_bars(spark, root))
-
-
-def period_request_dates(end: dt.date = defaults.LAST_SESSION, spans=(7, 30, 365)) -> list[tuple]:
-    return [(end - dt.timedelta(days=d), end) for d in spans]

@@ -29,22 +29,6 @@ def normalize_corporate_actions(actions: DataFrame) -> DataFrame:
     )
 
 
-def from_wide(actions: DataFrame) -> DataFrame:
-    """Wide vendor rows ``(ticker, Date, Dividends, Stock Splits)`` to long form."""
-    base = actions.select(
-        "ticker", F.to_date("Date").alias("ex_date"), F.col("Dividends").alias("div"), F.col("Stock Splits").alias("spl")
-    )
-    dividends = base.where(F.col("div") > 0).select(
-        "ticker", F.lit(DIVIDEND).alias("action_type"), "ex_date", F.col("div").alias("amount"),
-        F.lit(0.0).alias("split_ratio"),
-    )
-    splits = base.where(F.col("spl") > 0).select(
-        "ticker", F.lit(SPLIT).alias("action_type"), "ex_date", F.lit(0.0).alias("amount"),
-        F.col("spl").alias("split_ratio"),
-    )
-    return dividends.unionByName(splits)
-
-
 def recent_actions(actions: DataFrame, since) -> DataFrame:
     """Actions with ex_date on or after ``since`` (a date column or literal); no upper bound."""
     return actions.where(F.col("ex_date") >= since)

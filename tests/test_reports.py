@@ -37,3 +37,20 @@ def test_lookup_sees_live_documents_only(spark, sf001):
     assert found.where("found").count() > 0
     expired = serving.lookup_documents(spark, sf001, after_seconds=901)
     assert expired.where("found").count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_latest_session_reads_one_month(spark, sf001):
+    from marketframe.plans import prices
+
+    assert "PartitionFilters: [isnotnull(part" in _plan(prices.top_movers(spark, sf001))
+
+
+def test_returns_function_joins_on_the_ticker_only(spark, sf001):
+    from marketframe.plans import sql
+
+    plan = _plan(sql.sql_period_return(spark, sf001))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
