@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import date_lit, nan_to_null
@@ -33,6 +33,8 @@ OPTION_COLUMNS = (
     "implied_volatility",
 )
 PRICES = ("open", "high", "low", "close")
+# Types that each bar column may have; the first is what others are cast to.
+BAR_TYPES = {"ticker": ("string",), "date": ("date",), **{c: ("double", "decimal") for c in PRICES}, "volume": ("bigint", "int")}
 NOT_NULL = ("date", "open", "high", "low", "close", "volume")
 MIN_PRICE = 0.01
 MAX_PRICE = 100_000.0
@@ -72,6 +74,31 @@ def missing_columns(df: DataFrame, required: Sequence[str]) -> int:
     return sum(1 for c in required if c not in present)
 
 
+def wrong_types(df: DataFrame, expected: dict[str, tuple[str, ...]]) -> int:
+    """How many of the columns are there in another type than one of those expected."""
+    return sum(1 for c, kind in df.dtypes if c in expected and not kind.startswith(expected[c]))
+
+
+def typed(df: DataFrame, expected: dict[str, tuple[str, ...]]) -> DataFrame:
+    """All expected columns; absent ones are NULL, wrongly typed ones are cast where their values allow it."""
+    types = dict(df.dtypes)
+    odd = {c: kinds[0] for c, kinds in expected.items() if not types.get(c, "").startswith(kinds)}
+    return df.withColumns({c: F.col(c).try_cast(kind) if c in types else F.lit(None).cast(kind) for c, kind in odd.items()})
+
+
+def median(rows: DataFrame, batch_col: str, column: str) -> DataFrame:
+    """Exact median of a column per batch, between the middle values of an even number.
+
+    Counted per distinct value and summed up in order, so a large batch spills
+    to disk instead of filling a task's memory.
+    """
+    in_order = Window.partitionBy(batch_col).orderBy(column)
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(batch_col, column).count()
+    counts = counts.withColumns({"_upto": F.sum("count").over(in_order), "_all": F.sum("count").over(Window.partitionBy(batch_col))})
+    middle = [F.min(F.when(2 * F.col("_upto") >= F.col("_all") + plus, F.col(column))) for plus in (0, 1)]
+    return counts.groupBy(batch_col).agg(((middle[0] + middle[1]) / 2).alias("_median"))
+
+
 def _unpivot(wide: DataFrame, ids: Sequence[str], rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Wide per-batch counts to one row per rule: (rule, severity, violations)."""
     stacked = F.explode(
@@ -91,12 +118,10 @@ def bar_validation(batches: DataFrame, batch_col: str = "run_id") -> DataFrame:
     ``batches`` holds bar rows (``normalize_bars`` columns) with the batch id and
     ``fetched_at``; a batch's as-of date is the date of its latest fetch.
     """
-    required_missing = missing_columns(batches, BAR_COLUMNS)
-    per_batch = batches.groupBy(batch_col).agg(
-        F.to_date(F.max("fetched_at")).alias("_as_of"),
-        F.percentile(F.col("volume").cast("double"), 0.5).alias("_median"),
-    )
-    rows = batches.join(per_batch, batch_col)
+    required_missing, mistyped = missing_columns(batches, BAR_COLUMNS), wrong_types(batches, BAR_TYPES)
+    batches = typed(batches, BAR_TYPES)
+    per_batch = batches.groupBy(batch_col).agg(F.to_date(F.max("fetched_at")).alias("_as_of"))
+    rows = batches.join(per_batch.join(median(batches, batch_col, "volume"), batch_col, "left"), batch_col)
     row_rules = bar_row_rules(F.col("_as_of"))
     warnings = [
         ("low_volume", F.coalesce(F.col("volume") < LOW_VOLUME_FRACTION * F.col("_median"), F.lit(False))),
@@ -115,7 +140,7 @@ def bar_validation(batches: DataFrame, batch_col: str = "run_id") -> DataFrame:
         counts.join(dup_keys, batch_col, "left")
         .fillna(0, subset=["duplicates"])
         .withColumn("required_columns", F.lit(required_missing))
-        .withColumn("types", F.lit(0))
+        .withColumn("types", F.lit(mistyped))
     )
     rules = (
         [("required_columns", ERROR)]
