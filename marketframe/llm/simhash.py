@@ -68,10 +68,12 @@ def _compare(entries: Iterator[pa.RecordBatch], max_bits: int, together: int) ->
     """Links among fingerprints that stand under the same index entry.
 
     ``entries`` come sorted by entry (a combination of byte positions and the
-    values there). Each is compared with the ``together`` before it; a pair that
-    meets under several combinations is returned under the first. Fingerprints
-    with more neighbours than that are returned as links to themselves.
+    values there). Each is compared with the ``together`` before it, and a pair
+    that meets under several combinations counts under the first. Pairs that the
+    links returned so far connect already are left out, so a group of n costs n - 1
+    links. Fingerprints with more neighbours are returned as links to themselves.
     """
+    joined = Forest()
     shared = list(combinations(range(8), 8 - max_bits))
     masks = np.array([_byte_masks(c) for c in shared])
     # By the set of equal bytes (as bits): how many there are, and the first combination they contain.
@@ -93,14 +95,38 @@ def _compare(entries: Iterator[pa.RecordBatch], max_bits: int, together: int) ->
             equal = np.packbits(differing.view(np.uint8).reshape(-1, 8) == 0, axis=1, bitorder="little").ravel()
             near = (tally[equal] >= 8 - max_bits) & (first[equal] == combination[left])
             near &= np.bitwise_count(differing.view(np.uint64)) <= max_bits
-            yield _links(prints[left[near]], prints[right[near]])
+            yield _links(*joined.link(prints[left[near]].tolist(), prints[right[near]].tolist()))
         else:
             yield _links(prints[left], prints[left])
             yield _links(prints[right], prints[right])
         held = np.vstack([combination[-together:], prints[-together:]])
 
 
-def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+class Forest:
+    """Remembers what is connected."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        above = self.above
+        while (up := above.get(node, node)) != node:
+            above[node] = above.get(up, up)
+            node = up
+        return node
+
+    def link(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+        """Add links between a and b; returns those that connect what was apart."""
+        new = []
+        for pair in zip(a, b):
+            first, second = map(self.root, pair)
+            if first != second:
+                self.above[first] = second
+                new.append(pair)
+        return [pair[0] for pair in new], [pair[1] for pair in new]
+
+
+def _links(a: np.ndarray | list[int], b: np.ndarray | list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
