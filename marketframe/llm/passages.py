@@ -52,13 +52,34 @@ def chosen(seeds: np.ndarray, among: int) -> np.ndarray:
     return runs.argmin(axis=1) + np.arange(len(runs))
 
 
-def _table(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
-    joined = {name: np.concatenate([np.empty(0, np.int64), *parts]).astype(np.int64) for name, parts in columns.items()}
-    return pa.RecordBatch.from_pydict(joined)
+def known_earlier(windows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which entries have a window that one with a smaller key has, too."""
+    order = np.lexsort((keys, windows))
+    windows, sorted_keys = windows[order], keys[order]
+    starts = np.r_[True, windows[1:] != windows[:-1]][: len(order)]
+    least = sorted_keys[np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
+    known = np.empty(len(order), bool)
+    known[order] = sorted_keys > least
+    return known
+
+
+def _entries(windows: np.ndarray, keys: np.ndarray, settled: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """Entries for comparison across the corpus. Those that are ``settled`` name their key again, as ``apart``."""
+    columns = {"window": windows, "key": keys, **more}
+    table = {name: pa.array(values.astype(np.int64, copy=False)) for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict({**table, "apart": pa.array(keys.astype(np.int64), mask=~settled)})
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *parts])
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The short windows that stand for each document's full windows."""
+    """The short windows that stand for each document's full windows.
+
+    Those that repeat within a batch are settled there, and only the first of them
+    goes on to be compared with other batches.
+    """
     short = (length + 1) // 2
     for batch in batches:
         found, keys = [], []
@@ -67,11 +88,15 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             own = np.unique(seeds[chosen(seeds, length - short + 1)])
             found.append(own.view(np.int64))
             keys.append(np.full(len(own), key))
-        yield _table({"window": found, "key": keys})
+        windows, keys = _joined(found), _joined(keys)
+        later = known_earlier(windows, keys)
+        repeated = np.isin(windows, windows[later])
+        yield _entries(windows[~later], keys[~later], np.zeros((~later).sum(), bool))
+        yield _entries(windows[repeated], keys[repeated], np.ones(repeated.sum(), bool))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The full windows around the short ones that repeat."""
+    """The full windows around the short ones that repeat; settled if an earlier document of the batch has them."""
     short = (length + 1) // 2
     for batch in batches:
         found, keys, starts = [], [], []
@@ -82,7 +107,8 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             found.append(extend(seeds, length - short)[at].view(np.int64))
             keys.append(np.full(len(at), key))
             starts.append(at)
-        yield _table({"window": found, "key": keys, "start": starts})
+        windows, keys = _joined(found), _joined(keys)
+        yield _entries(windows, keys, known_earlier(windows, keys), start=_joined(starts))
 
 
 def without(text: str, starts: np.ndarray, length: int) -> tuple[int, int, str]:
@@ -124,15 +150,16 @@ def remove_repeated(
     docs = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"), carried.alias("carried"))
     compared = docs.select("key", "text").filter("key is not null and text is not null")
 
-    seeds = compared.mapInArrow(partial(_seeds, length=length), "window bigint, key bigint")
-    everywhere = Window.partitionBy("window")
+    # Settled entries are spread by their key, so a window that very many documents have fills no task.
+    everywhere = Window.partitionBy("window", "apart")
+    seeds = compared.mapInArrow(partial(_seeds, length=length), "window bigint, key bigint, apart bigint")
     repeated = seeds.withColumn("first", F.min("key").over(everywhere)).withColumn("last", F.max("key").over(everywhere))
-    repeated = repeated.filter("first < last").groupBy("key").agg(F.collect_set("window").alias("repeated"))
+    repeated = repeated.filter("apart is not null or first < last").groupBy("key").agg(F.collect_set("window").alias("repeated"))
     repeated = stage(repeated, "repeated-seeds")
 
     windows = compared.join(repeated, "key").select("key", "text", "repeated")
-    windows = windows.mapInArrow(partial(_windows, length=length), "window bigint, key bigint, start bigint")
-    later = windows.withColumn("first", F.min("key").over(everywhere)).filter("first < key")
+    windows = windows.mapInArrow(partial(_windows, length=length), "window bigint, key bigint, start bigint, apart bigint")
+    later = windows.withColumn("first", F.min("key").over(everywhere)).filter("apart is not null or first < key")
     starts = stage(later.groupBy("key").agg(F.collect_set(F.col("start").cast("int")).alias("starts")), "repeated-windows")
 
     cut = docs.join(starts, "key", "left").select("key", "carried", _cutter(length)("text", "starts").alias("cut"))
