@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and read it back."""
+    """Write an intermediate result to the shared checkpoint folder and read it back.
+
+    What lies behind earlier stages is needed no more, but Spark deletes shuffle
+    files only once the driver's JVM collects its garbage. With a large heap that may
+    be long after the disks are full, so it is asked for before each stage.
+    """
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return materialize(df.sparkSession, df, purpose)
 
 

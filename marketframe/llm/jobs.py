@@ -63,10 +63,14 @@ def distinct_documents(spark: SparkSession, root: str, index: str | None = None)
 
 
 def deduplicate_documents(docs: DataFrame, index: str | None = None) -> DataFrame:
-    if index is None:
-        index = f"text_digests_{uuid.uuid4().hex}"
-        exact.create_index(docs.sparkSession, index, new_work_dir(docs.sparkSession, "digest-index"))
-    return exact.deduplicate(docs, index)
+    """Verdicts of :func:`exact.deduplicate`; without a persistent index, one of this run's own is used and dropped."""
+    if index is not None:
+        return exact.deduplicate(docs, index)
+    spark, own = docs.sparkSession, f"text_digests_{uuid.uuid4().hex}"
+    exact.create_index(spark, own, new_work_dir(spark, "digest-index"))
+    verdicts = exact.deduplicate(docs, own)
+    spark.sql(f"DROP TABLE {own}")  # only its name: the verdicts are written out already
+    return verdicts
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

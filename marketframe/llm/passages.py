@@ -78,21 +78,23 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     """The short windows that stand for each document's full windows.
 
     Those that repeat within a batch are settled there, and only the first of them
-    goes on to be compared with other batches.
+    goes on to be compared with other batches. ``place`` is a window's number among
+    the document's own in order of their hashes.
     """
     short = (length + 1) // 2
     for batch in batches:
-        found, keys = [], []
+        found, keys, places = [], [], []
         for key, text in zip(*(column.to_pylist() for column in batch.columns)):
             seeds = window_hashes(word_hashes(text.encode().split()), short)
             own = np.unique(seeds[chosen(seeds, length - short + 1)])
             found.append(own.view(np.int64))
             keys.append(np.full(len(own), key))
-        windows, keys = _joined(found), _joined(keys)
+            places.append(np.arange(len(own)))
+        windows, keys, places = _joined(found), _joined(keys), _joined(places)
         later = known_earlier(windows, keys)
         repeated = np.isin(windows, windows[later])
-        yield _entries(windows[~later], keys[~later], np.zeros((~later).sum(), bool))
-        yield _entries(windows[repeated], keys[repeated], np.ones(repeated.sum(), bool))
+        yield _entries(windows[~later], keys[~later], np.zeros((~later).sum(), bool), place=places[~later])
+        yield _entries(windows[repeated], keys[repeated], np.ones(repeated.sum(), bool), place=places[repeated])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -103,7 +105,7 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         for key, text, repeated in zip(*(column.to_pylist() for column in batch.columns)):
             seeds = window_hashes(word_hashes(text.encode().split()), short)
             of = chosen(seeds, length - short + 1)
-            at = np.flatnonzero(np.isin(seeds[of].view(np.int64), repeated))
+            at = np.flatnonzero(np.isin(np.unique(seeds[of], return_inverse=True)[1], repeated))
             found.append(extend(seeds, length - short)[at].view(np.int64))
             keys.append(np.full(len(at), key))
             starts.append(at)
@@ -152,9 +154,9 @@ def remove_repeated(
 
     # Settled entries are spread by their key, so a window that very many documents have fills no task.
     everywhere = Window.partitionBy("window", "apart")
-    seeds = compared.mapInArrow(partial(_seeds, length=length), "window bigint, key bigint, apart bigint")
+    seeds = compared.mapInArrow(partial(_seeds, length=length), "window bigint, key bigint, place bigint, apart bigint")
     repeated = seeds.withColumn("first", F.min("key").over(everywhere)).withColumn("last", F.max("key").over(everywhere))
-    repeated = repeated.filter("apart is not null or first < last").groupBy("key").agg(F.collect_set("window").alias("repeated"))
+    repeated = repeated.filter("apart is not null or first < last").groupBy("key").agg(F.collect_set(F.col("place").cast("int")).alias("repeated"))
     repeated = stage(repeated, "repeated-seeds")
 
     windows = compared.join(repeated, "key").select("key", "text", "repeated")
