@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.corpus import stage
 from marketframe.llm.ngram_classifier import fit_logistic
 
-# Tokens whose log-odds are computed: the most frequent ones of the toxic texts.
-LEXICON_TOKENS = 1 << 16
+# Size of the filter that spares counting most tokens that toxic texts lack; a full one only spares less.
+FILTER_BITS = 25
 # Each word has a token for its first so many bytes, a space after the word included.
 TOKEN_BYTES = (8, 7, 6)
 # What a word without evidence costs, and how many standard errors an estimate must be worth.
@@ -122,26 +123,55 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.offset, -500, 500)))
 
 
-def _count(batches: Iterator[pa.RecordBatch], lexicon: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Per batch, how often each token (of the lexicon, if given) occurs; token 0 counts the words."""
+def _slots(found: np.ndarray) -> np.ndarray:
+    """The bit of the filter that stands for each token."""
+    return found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS)
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each token, the word of the filter that holds its bit, and that bit."""
+    for batch in batches:
+        slots = _slots(batch.columns[0].to_numpy().view(np.uint64))
+        bits = np.uint64(1) << (slots & np.uint64(63))
+        yield pa.RecordBatch.from_pydict({"word": (slots >> np.uint64(6)).view(np.int64), "bits": bits.view(np.int64)})
+
+
+def token_filter(known: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``token`` of a table, and by chance for some others."""
+    marks = known.select("token").mapInArrow(_mark, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    words = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    words[marks["word"].to_numpy(np.int64)] = marks["bits"]
+    return words.view(np.uint64)
+
+
+def _count(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Per batch, how often each token (that passes the filter, if given) occurs; token 0 counts the words."""
     for batch in batches:
         texts = [tokens(text) for text in batch.columns[0].to_pylist()]
         total = sum(text.shape[1] for text in texts)
-        if lexicon is None:
-            found, counts = np.unique(np.concatenate([text.ravel() for text in texts]), return_counts=True)
-            found, counts = found[found > 0], counts[found > 0]
-        else:
-            at = np.concatenate([locate(text, lexicon).ravel() for text in texts])
-            found, counts = lexicon, np.bincount(at[at >= 0], minlength=len(lexicon))
+        found = np.concatenate([text[text > 0] for text in texts])
+        if wanted is not None:
+            slots = _slots(found)
+            found = found[wanted[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) > 0]
+        found, counts = np.unique(found, return_counts=True)
         yield pa.RecordBatch.from_pydict({"token": np.r_[found.view(np.int64), 0], "count": np.r_[counts, total]})
 
 
-def count_tokens(texts: DataFrame, lexicon: np.ndarray | None = None) -> DataFrame:
+def count_tokens(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Occurrences of each token in a one-column table of texts."""
-    counted = texts.mapInArrow(partial(_count, lexicon=lexicon), "token bigint, count bigint").filter("count > 0")
+    counted = texts.mapInArrow(partial(_count, wanted=wanted), "token bigint, count bigint").filter("count > 0")
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def compare_tokens(toxic: DataFrame, clean: DataFrame, corpus: DataFrame) -> DataFrame:
+    """How often every token of the toxic texts occurs in each table: token, toxic, clean, corpus."""
+    counts = stage(count_tokens(toxic).withColumnRenamed("count", "toxic"), "toxic-tokens")
+    wanted = token_filter(counts)
+    for name, texts in (("clean", clean), ("corpus", corpus)):
+        counts = counts.join(count_tokens(texts, wanted).withColumnRenamed("count", name), "token", "left")
+    return stage(counts.fillna(0), "token-counts")
+
+
 def log_odds(toxic: np.ndarray, clean: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Log-odds of tokens between two classes with a corpus prior, less their standard errors.
 
@@ -166,23 +196,25 @@ def score_decay(weights: np.ndarray, shares: np.ndarray) -> float:
 def train(corpus: DataFrame, labelled: DataFrame, sample_rows: int = 20_000) -> Model:
     """Learn from ``labelled`` (text, label 0 or 1), with ``corpus`` (text) as the prior.
 
-    All rows are counted. ``sample_rows`` bounds the scored texts on which the
-    calibration is fitted. Without toxic rows nothing is found toxic.
+    All rows are counted, and every token of the toxic ones is weighed; the model
+    holds those with proven log-odds. ``sample_rows`` bounds the scored texts on
+    which the calibration is fitted. Without toxic rows nothing is found toxic.
     """
     toxic, clean = (labelled.filter(F.col("label") == label).select("text") for label in (1, 0))
-    # The total (token 0) is the largest count, so it is always among the rows taken.
-    frequent = count_tokens(toxic).orderBy(F.desc("count"), "token").limit(LEXICON_TOKENS + 1).toPandas().set_index("token")
-    lexicon = np.sort(frequent.index[frequent.index != 0].to_numpy(np.int64).view(np.uint64))
-
-    def counts(table: pd.DataFrame) -> np.ndarray:
-        return table["count"].reindex([*lexicon.view(np.int64), 0], fill_value=0).to_numpy(float)
-
-    in_clean = counts(count_tokens(clean, lexicon).toPandas().set_index("token"))
-    in_corpus = counts(count_tokens(corpus.select("text"), lexicon).toPandas().set_index("token"))
-    weights = log_odds(counts(frequent), in_clean, in_corpus) - WORD_COST
-    proven = weights > 0
-    shares = (in_clean[:-1][proven] + 0.5) / (in_clean[-1] + 1)
-    model = Model(lexicon[proven], weights[proven], score_decay(weights[proven], shares))
+    counts = compare_tokens(toxic, clean, corpus.select("text"))
+    totals = counts.filter("token = 0").select("toxic", "clean", "corpus").first() or (0, 0, 0)
+
+    @F.pandas_udf("double")
+    def weight(toxic: pd.Series, clean: pd.Series, corpus: pd.Series) -> pd.Series:
+        return pd.Series(log_odds(*map(np.append, (toxic, clean, corpus), totals)) - WORD_COST)
+
+    weighed = counts.filter("token <> 0").select("token", "clean", weight("toxic", "clean", "corpus").alias("weight"))
+    proven = weighed.filter("weight > 0").toPandas()
+    lexicon = proven["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(lexicon)
+    weights = proven["weight"].to_numpy(float)[order]
+    shares = (proven["clean"].to_numpy(float)[order] + 0.5) / (totals[1] + 1)
+    model = Model(lexicon[order], weights, score_decay(weights, shares))
 
     scored = labelled.select(_segment_scores(model)("text").alias("found"), F.xxhash64("text").alias("hash"), "label")
     sample = scored.orderBy("hash", "label").limit(sample_rows).select("found.length", "found.scores", "label").toPandas()

@@ -88,3 +88,12 @@ def test_toxic_passages_are_found_and_clean_texts_left_alone(spark):
     for row in scored[:40]:
         words = row["text"].lower().split()
         assert all(any(word[:5] in ("zonkh", "blorp") for word in words[p["start"] : p["end"]]) for p in row["found"]["passages"])
+
+
+def test_rare_toxic_words_count_among_many_frequent_ones(spark):
+    """66,000 tokens are more frequent in the toxic text than the insult, which is made up for this test."""
+    ordinary = " ".join(f"{i:06d}th" for i in range(22_000)) + " "
+    texts = spark.createDataFrame([(ordinary, "zonkhead ", 1), (ordinary, "", 0)], "ordinary string, insult string, label int")
+    labelled = texts.selectExpr("repeat(ordinary, 61) || repeat(insult, 60) AS text", "label")
+    corpus = spark.createDataFrame([("zonkhead " + "river " * 999,)], "text string")
+    assert set(toxicity.train(corpus, labelled).lexicon) == set(toxicity.tokens("zonkhead").ravel())
