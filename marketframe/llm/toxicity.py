@@ -176,9 +176,11 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, corpus: np.ndarray) -> np.nda
     """Log-odds of tokens between two classes with a corpus prior, less their standard errors.
 
     Each array holds the counts of the tokens, then the number of all words.
+    Tokens that clean texts lack count as if met there once, since the standard
+    error would grow without bound as the prior gets small.
     """
     prior = PRIOR_WORDS * (corpus[:-1] + 0.5) / (corpus[-1] + 1)
-    a, b = toxic[:-1] + prior, clean[:-1] + prior
+    a, b = toxic[:-1] + prior, np.maximum(clean[:-1] + prior, 1)
     odds = np.log(a / (toxic[-1] + PRIOR_WORDS - a)) - np.log(b / (clean[-1] + PRIOR_WORDS - b))
     return odds - STANDARD_ERRORS * np.sqrt(1 / a + 1 / b)
 

@@ -97,3 +97,10 @@ def test_rare_toxic_words_count_among_many_frequent_ones(spark):
     labelled = texts.selectExpr("repeat(ordinary, 61) || repeat(insult, 60) AS text", "label")
     corpus = spark.createDataFrame([("zonkhead " + "river " * 999,)], "text string")
     assert set(toxicity.train(corpus, labelled).lexicon) == set(toxicity.tokens("zonkhead").ravel())
+
+
+def test_absence_from_clean_texts_is_evidence():
+    """Met 5,000 times in toxic texts, and never, once or as often as elsewhere in clean ones."""
+    toxic, clean = np.array([5e3, 5e3, 5e3, 250e6]), np.array([0, 1, 95e3, 4.75e9])
+    never, once, as_often = toxicity.log_odds(toxic, clean, toxic + clean)
+    assert never == pytest.approx(once, abs=0.1) and never > 5 and as_often < 0
