@@ -126,18 +126,28 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) ->
     return float(curve[0] / scale), float(curve[1] - curve[0] * centre / scale)
 
 
+def sample_texts(labelled: DataFrame, rows: int) -> DataFrame:
+    """Of the rows (text, label), those with the least hash of their text: hash, label, text.
+
+    Copies of a text with the same label count as one row, so they cannot crowd out others.
+    """
+    hashed = labelled.select(F.xxhash64("text").alias("hash"), "label", "text")
+    least = hashed.select("hash", "label").distinct().orderBy("hash", "label").limit(rows)
+    return hashed.join(F.broadcast(least), ["hash", "label"]).groupBy("hash", "label").agg(F.first("text").alias("text"))
+
+
 def train(labelled: DataFrame, sample_rows: int = 4_000, text: str = "text", label: str = "label") -> Model:
     """Learn from rows of (text, label 0 or 1); rows without a label are ignored.
 
-    ``sample_rows`` bounds how many rows the linear model is fitted on: those with
-    the least hash of their text. Four fifths fit the weights, the rest the curve
+    ``sample_rows`` bounds how many distinct texts the linear model is fitted on:
+    those with the least hash. Four fifths fit the weights, the rest the curve
     from margins to probabilities. Without any rows every text scores 0.5.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
     ratios = log_count_ratios(labelled)
-    sample = labelled.orderBy(F.xxhash64("text"), "label").limit(sample_rows)
+    sample = sample_texts(labelled, sample_rows)
 
-    found = sample.select(_found("text").alias("found"), "label").toPandas()
+    found = sample.select("hash", "label", _found("text").alias("found")).toPandas().sort_values(["hash", "label"])
     rows = [np.frombuffer(row, "<i4") for row in found["found"]]
     labels = found["label"].to_numpy(int)
     held = np.arange(len(rows)) % 5 == 4

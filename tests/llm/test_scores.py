@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.llm import ngram_classifier, toxicity
 
@@ -26,6 +27,15 @@ def test_quality_classifier_separates_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    rows = [(prose(i), 1) for i in range(60)] + [(prose(i).replace(" ", "### "), 0) for i in range(60, 120)]
+    labelled = spark.createDataFrame(rows, COLUMNS)
+    copies = labelled.orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(200)).drop("id")
+    model = ngram_classifier.train(labelled.union(copies), sample_rows=100)
+    assert all(model.score(prose(i)) > 0.5 > model.score(prose(i).replace(" ", "### ")) for i in range(500, 520))
+    assert ngram_classifier.sample_texts(labelled.union(copies), 100).count() == 100
+
+
 def test_features_do_not_depend_on_how_a_text_is_read(monkeypatch):
     text = prose(1) * 5
     whole = ngram_classifier.features(text)
