@@ -8,7 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, exact, extraction, ngram_classifier, packing, passages, quality_rules, simhash, toxicity, urls
+from marketframe.llm import (
+    bpe,
+    clustering,
+    exact,
+    extraction,
+    lines,
+    ngram_classifier,
+    packing,
+    passages,
+    quality_rules,
+    resampling,
+    simhash,
+    toxicity,
+    urls,
+)
 from marketframe.llm.corpus import read_table, stage
 from marketframe.session import new_work_dir
 
@@ -97,6 +111,22 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced.cast("binary"), 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once lines that an earlier document has are removed."""
+    cut = lines.remove_repeated_lines(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def drawn_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the tenth drawn by it."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The k-means cluster of every embedding, with distances and a digest of its centroid."""
+    return clustering.cluster(clustering.whole_numbers(read_table(spark, root, "embeddings")))
+
+
 def held_out() -> F.Column:
     """Whether a document is kept from training, decided by its id alone."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
