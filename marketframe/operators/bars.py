@@ -54,33 +54,42 @@ def clean_landings(landings: DataFrame) -> DataFrame:
     )
 
 
-def _winner_struct() -> F.Column:
+def winner_struct() -> F.Column:
     # The order of the fields is the order of precedence between competing rows.
     return F.struct("fetched_at", "run_id", "close", "volume", "open", "high", "low")
 
 
-def current_bars(
+WINNER = "struct<fetched_at: timestamp_ntz, run_id: bigint, close: double, volume: bigint, open: double, high: double, low: double>"
+STANDINGS = f"ticker string, date date, a {WINNER}, b {WINNER}, a_first timestamp_ntz, b_first timestamp_ntz"
+
+
+def bar_standings(
     landings: DataFrame,
     primary: str = defaults.PRIMARY_VENDOR,
     fallback: str = defaults.FALLBACK_VENDOR,
 ) -> DataFrame:
-    """The stored bar table after applying every landing in landing order.
+    """Per key, the winning landing and the first fetch of the primary (``a``) and of the fallback vendor (``b``).
 
-    Per key, the primary vendor's rows compete when it has any, else the
-    fallback's. The winner is the latest fetch (then run, close, volume).
-    ``created_at`` is the first competing fetch; ``updated_at`` the winner's fetch
-    when the key was landed at more than one time.
+    Standings of any parts of the landings merge into those of all, in any order and with repeats.
     """
-    clean = clean_landings(landings)
     is_primary = F.col("vendor") == F.lit(primary)
     is_fallback = F.col("vendor") == F.lit(fallback)
-    per_key = clean.groupBy("ticker", "date").agg(
-        F.max(F.when(is_primary, _winner_struct())).alias("a"),
-        F.max(F.when(is_fallback, _winner_struct())).alias("b"),
+    return clean_landings(landings).groupBy("ticker", "date").agg(
+        F.max(F.when(is_primary, winner_struct())).alias("a"),
+        F.max(F.when(is_fallback, winner_struct())).alias("b"),
         F.min(F.when(is_primary, F.col("fetched_at"))).alias("a_first"),
         F.min(F.when(is_fallback, F.col("fetched_at"))).alias("b_first"),
     )
-    won = per_key.select(
+
+
+def merge_standings(standings: DataFrame, more: DataFrame) -> DataFrame:
+    both = standings.unionByName(more).groupBy("ticker", "date")
+    return both.agg(F.max("a").alias("a"), F.max("b").alias("b"), F.min("a_first").alias("a_first"), F.min("b_first").alias("b_first"))
+
+
+def bars_of(standings: DataFrame) -> DataFrame:
+    """The stored bars that standings stand for: the primary vendor's where it has any."""
+    won = standings.select(
         "ticker",
         "date",
         F.coalesce("a", "b").alias("w"),
@@ -97,6 +106,21 @@ def current_bars(
     )
 
 
+def current_bars(
+    landings: DataFrame,
+    primary: str = defaults.PRIMARY_VENDOR,
+    fallback: str = defaults.FALLBACK_VENDOR,
+) -> DataFrame:
+    """The stored bar table after applying every landing in landing order.
+
+    Per key, the primary vendor's rows compete when it has any, else the
+    fallback's. The winner is the latest fetch (then run, close, volume).
+    ``created_at`` is the first competing fetch; ``updated_at`` the winner's fetch
+    when the key was landed at more than one time.
+    """
+    return bars_of(bar_standings(landings, primary, fallback))
+
+
 def fallback_bars(
     landings: DataFrame,
     primary: str = defaults.PRIMARY_VENDOR,

@@ -184,7 +184,11 @@ DAILY_METRIC_COLUMNS = (
 
 def daily_metrics(dates: DataFrame, bars: DataFrame, active: DataFrame, runs: DataFrame) -> DataFrame:
     """One row of health metrics per requested date, even without bars or logs."""
-    stats = bar_day_stats(bars)
+    return daily_metrics_of(dates, bar_day_stats(bars), active, runs)
+
+
+def daily_metrics_of(dates: DataFrame, stats: DataFrame, active: DataFrame, runs: DataFrame) -> DataFrame:
+    """Daily metrics from per-date bar statistics, which may have been stored."""
     collection = collection_rate(dates, stats, active)
     validation = validation_stats(runs).select("date", "validation_pass_rate", "total_validation_warnings")
     wide = (

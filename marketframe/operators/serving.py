@@ -21,6 +21,14 @@ def price_key(ticker_col) -> F.Column:
     return F.concat(F.lit(PRICE_KEY_PREFIX), ticker_col)
 
 
+def option_key(ticker_col) -> F.Column:
+    return F.concat(F.lit("Options:"), ticker_col, F.lit(":snapshot"))
+
+
+def validation_key(dag_id: str, run_id: str) -> F.Column:
+    return F.concat_ws(":", F.lit("validation"), dag_id, F.col(run_id).cast("string"))
+
+
 def latest_price_documents(bars: DataFrame, as_of: dt.datetime, ttl: int) -> DataFrame:
     """One latest-price document per ticker, from the ticker's own latest bar."""
     w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
@@ -51,6 +59,19 @@ def lookup_documents(keys: DataFrame, documents: DataFrame, at: dt.datetime) ->
     )
 
 
+def lookup_validations(runs: DataFrame, documents: DataFrame, at: dt.datetime) -> DataFrame:
+    """The live validation result of each requested job and run at time ``at``.
+
+    ``runs`` has ``dag_id`` and ``run_id``, a number or text. One row per request:
+    these two and success, errors and warnings, which are NULL for an unknown run or an
+    expired result.
+    """
+    wanted = runs.select("dag_id", "run_id", validation_key("dag_id", "run_id").alias("doc_key"))
+    found = lookup_documents(wanted, documents, at)
+    result = F.from_json("document", "success boolean, errors array<string>, warnings array<string>")
+    return wanted.join(found, "doc_key", "left").select("dag_id", "run_id", result.alias("result")).select("dag_id", "run_id", "result.*")
+
+
 def option_snapshot_documents(options: DataFrame, ttl: int) -> DataFrame:
     """Each ticker's latest stored snapshot as one document keyed Options:{ticker}:snapshot."""
     latest = options.groupBy("ticker").agg(F.max("snapshot_ts").alias("snapshot_ts"))
@@ -71,7 +92,7 @@ def option_snapshot_documents(options: DataFrame, ttl: int) -> DataFrame:
         )
     )
     return per_ticker.select(
-        F.concat(F.lit("Options:"), F.col("ticker"), F.lit(":snapshot")).alias("doc_key"),
+        option_key("ticker").alias("doc_key"),
         "snapshot_ts",
         "contracts",
         "expirations",

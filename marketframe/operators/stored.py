@@ -66,6 +66,21 @@ def upsert_indicators(observations: DataFrame) -> DataFrame:
     )
 
 
+def merge_indicators(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored and new results of :func:`upsert_indicators` as one: what all their observations together would give."""
+    fetch = F.struct(F.coalesce("updated_at", "created_at").alias("at"), "updated_from", "value")
+    merged = stored.unionByName(batch).groupBy("indicator_code", "date")
+    merged = merged.agg(F.min("created_at").alias("created_at"), F.max(fetch).alias("last"))
+    return merged.select(
+        "indicator_code",
+        "date",
+        F.col("last.value").alias("value"),
+        "created_at",
+        F.when(F.col("last.at") != F.col("created_at"), F.col("last.at")).alias("updated_at"),
+        F.col("last.updated_from").alias("updated_from"),
+    )
+
+
 def upsert_dividends(actions: DataFrame) -> DataFrame:
     """Dividends by (ticker, ex_date), applied by fetch time then amount.
 

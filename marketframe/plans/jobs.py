@@ -25,7 +25,7 @@ from marketframe.operators import stored
 from marketframe.operators import universe as uni
 from marketframe.operators.bars import current_bars as build_current_bars
 from marketframe.plans.prices import stored_bars
-from marketframe.plans.quality import option_batches
+from marketframe.plans.quality import BARS_DAG, option_batches
 from marketframe.sinks import files
 from marketframe.sinks.store import Store, new_store
 from marketframe.sources import actions as act
@@ -100,12 +100,8 @@ def daily_bar_load(
         verdict = q.validation_verdict(q.bar_validation(batch)).collect()[0]
         errors, warnings = list(verdict["errors"]), list(verdict["warnings"])
         status = "loaded" if verdict["validation_success"] else "failed"
-        log = spark.createDataFrame(
-            [("bars_daily", run_date.isoformat(), as_of, verdict["validation_success"], len(errors), len(warnings))],
-            "dag_id string, run_id string, validation_timestamp timestamp_ntz, validation_success boolean, "
-            "error_count int, warning_count int",
-        )
-        store.append("quality_log", log)
+        row = (BARS_DAG, run_date.isoformat(), as_of, verdict["validation_success"], len(errors), len(warnings))
+        store.log_validation(spark.createDataFrame([row], ", ".join(map(" ".join, schemas.QUALITY_LOG.items()))))
 
     if status == "loaded":
         if not store.exists("bars"):
@@ -119,7 +115,8 @@ def daily_bar_load(
         )
         active = uni.active_universe(uni.build_universe(read_landed(spark, root, "ticker_lists")))
         day = spark.createDataFrame([(run_date,)], "date date")
-        daily = m.daily_metrics(day, bars, active, read_landed(spark, root, "validation_runs"))
+        bars_of_day = store.read_bars([f"{run_date:%Y-%m}"]).where(F.col("date") == date_lit(run_date))
+        daily = m.daily_metrics(day, bars_of_day, active, read_landed(spark, root, "validation_runs"))
         store.replace_keys("metrics", m.metrics_long(daily), ["date", "metric_name"])
     if status in ("closed", "failed"):
         kind = "market_closed" if status == "closed" else "validation_failed"
@@ -173,7 +170,7 @@ def load_option_snapshots(spark: SparkSession, chains: DataFrame, calendar: Data
     statuses = files.materialize(spark, _option_statuses(spark, chains, calendar), "option-statuses")
     loaded = statuses.where(F.col("status") == "loaded").select("snapshot_ts")
     quotes = option_batches(chains.join(loaded, "snapshot_ts", "left_semi"))
-    store.replace_snapshots(stored.upsert_options(quotes), statuses.select("snapshot_ts"))
+    tickers = store.replace_snapshots(stored.upsert_options(quotes), statuses.select("snapshot_ts"))
     log = statuses.where(F.col("validation_success").isNotNull()).select(
         F.lit("options_intraday").alias("dag_id"),
         F.date_format("snapshot_ts", "yyyy-MM-dd'T'HH:mm:ss").alias("run_id"),
@@ -182,9 +179,11 @@ def load_option_snapshots(spark: SparkSession, chains: DataFrame, calendar: Data
         F.size("errors").cast("int").alias("error_count"),
         F.size("warnings").cast("int").alias("warning_count"),
     )
-    store.replace_keys("quality_log", log, ["dag_id", "run_id"])
-    docs = srv.option_snapshot_documents(store.read_options(), defaults.OPTIONS_TTL_SECONDS)
-    store.replace_keys("documents", docs.select("doc_key", "document", "expires_at"), ["doc_key"])
+    store.log_validation(log)
+    docs = srv.option_snapshot_documents(store.latest_options(tickers), defaults.OPTIONS_TTL_SECONDS)
+    # A ticker whose last snapshot is gone loses its document.
+    keys = tickers.select(srv.option_key("ticker").alias("doc_key"))
+    store.replace_keys("documents", docs.select("doc_key", "document", "expires_at"), ["doc_key"], keys)
     return statuses.drop("validation_success")
 
 
@@ -249,18 +248,19 @@ def corporate_actions_load(
 def economic_indicator_load(
     spark: SparkSession, root: str, as_of: dt.date = defaults.LAST_SESSION, store: Store | None = None
 ) -> DataFrame:
-    """Parse, combine, check and merge every indicator payload.
+    """Parse, combine and check every indicator payload, and merge them into the stored observations.
 
-    Unparseable payloads are quarantined and the rest still load; validation
-    only warns and never blocks the load.
+    Of all observations ever loaded for a series and date, the last fetched one is
+    kept; those that these payloads lack stay. Unparseable payloads are quarantined and the
+    rest still load; validation only warns and never blocks the load.
     """
     store = store or new_store(spark, "indicator-load")
     payloads = read_landed(spark, root, "indicator_payloads")
-    store.write("indicator_quarantine", unparseable(payloads))
+    store.replace_keys("indicator_quarantine", unparseable(payloads), ["payload_id"])
     observations = combine_indicators(parse_macro_series(payloads), parse_volatility_index(payloads))
-    merged = stored.upsert_indicators(observations)
-    store.write("indicators", merged)
-    indicators = store.read("indicators", merged.schema)
+    loaded = stored.upsert_indicators(observations)
+    store.write("indicators", stored.merge_indicators(store.read("indicators", loaded.schema), loaded))
+    indicators = store.read("indicators", loaded.schema)
     checks = q.indicator_validation(
         indicators.where(F.col("value").isNotNull()), as_of, defaults.REQUIRED_INDICATORS, defaults.STALE_AFTER_DAYS
     )
@@ -286,11 +286,8 @@ def daily_metrics_load(
     active = uni.active_universe(uni.build_universe(read_landed(spark, root, "ticker_lists")))
     daily = m.daily_metrics(dates, stored_bars(spark, root), active, read_landed(spark, root, "validation_runs"))
     rows = m.metrics_long(daily)
-    if store.exists("metrics"):
-        old = store.read("metrics", rows.schema)
-        kept = old.where(~F.col("date").between(date_lit(first), date_lit(last)))
-        rows = files.materialize(spark, kept.unionByName(rows), "metrics-merge")
-    store.write("metrics", rows)
+    others = store.read("metrics", rows.schema).where(~F.col("date").between(date_lit(first), date_lit(last)))
+    store.write("metrics", others.unionByName(rows))
     return store.read("metrics", rows.schema).where(F.col("date").between(date_lit(first), date_lit(last)))
 
 

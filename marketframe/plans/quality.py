@@ -51,7 +51,7 @@ def validation_verdict(spark: SparkSession, root: str, store: Store | None = Non
     """Every bar run's verdict, recorded in the quality log."""
     store = store or new_store(spark, "quality")
     verdicts = materialize(spark, bar_verdicts(bar_batches(spark, root)), "verdicts")
-    store.replace_keys("quality_log", verdicts, ["dag_id", "run_id"])
+    store.log_validation(verdicts)
     return verdicts
 
 

@@ -11,6 +11,7 @@ from marketframe import defaults
 from marketframe.functions.columns import plus_seconds, ts_lit
 from marketframe.operators import activity, feeds, history, stored
 from marketframe.operators import calendar as cal
+from marketframe.operators.serving import validation_key
 from marketframe.plans import tables
 from marketframe.plans.calendar import calendar, session_dates
 from marketframe.plans.prices import stored_bars
@@ -107,11 +108,14 @@ def validation_documents(
     ttl: int = defaults.VALIDATION_TTL_SECONDS,
     store: Store | None = None,
 ) -> DataFrame:
-    """Each bar run's verdict as an expiring document, and whether a look-up at ``at`` finds it."""
+    """Each bar run's verdict as an expiring document, and whether a look-up at ``at`` finds it.
+
+    ``operators.serving.lookup_validations`` finds them in the document table by job and run.
+    """
     store = store or new_store(spark, "validation-documents")
     verdicts = bar_verdicts(bar_batches(spark, root)).withColumnRenamed("validation_success", "success")
     documents = verdicts.select(
-        F.concat_ws(":", F.lit("validation"), "dag_id", F.col("run_id").cast("string")).alias("doc_key"),
+        validation_key("dag_id", "run_id").alias("doc_key"),
         F.to_json(F.struct("success", "errors", "warnings")).alias("document"),
         "success",
         "errors",

@@ -172,3 +172,16 @@ CALENDAR = TableSpec(
     defaults={"market": "NYSE"},
     max_length={"market": 10, "holiday_name": 100},
 )
+
+# Validation results of every job; a job's runs are numbered, dated or named by time, so their ids are text.
+QUALITY_LOG = {
+    "dag_id": "string",
+    "run_id": "string",
+    "validation_timestamp": "timestamp_ntz",
+    "validation_success": "boolean",
+    "error_count": "int",
+    "warning_count": "int",
+}
+
+# Which ticker has stored option quotes at which snapshot time.
+OPTION_SNAPSHOTS = "ticker string, snapshot_ts timestamp_ntz"

@@ -52,10 +52,6 @@ def read_partitioned(spark: SparkSession, location: str, ddl: str) -> DataFrame:
     return df.drop(PARTITION_COLUMN)
 
 
-def write_table(df: DataFrame, location: str) -> None:
-    df.write.mode("overwrite").parquet(location)
-
-
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint root and read it back.
 

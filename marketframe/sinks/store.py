@@ -1,9 +1,8 @@
 """A folder of stored tables: bars, options, indicators, actions, documents, logs.
 
-Each table is a parquet folder under the store root. Keyed tables are
-rewritten partition by partition: a merge reads only the partitions its batch
-touches, stages the merged partitions in a fresh folder, then replaces exactly
-those partitions. Replaying a batch yields the same files.
+Every table is versioned (see ``versions``), so a job that is killed leaves what was
+stored before. A merge reads and rewrites only the partitions its batch touches, and
+replaying a batch leaves the same rows.
 """
 
 from __future__ import annotations
@@ -13,8 +12,14 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.session import new_work_dir
-from marketframe.sinks import files
-from marketframe.sinks.merge import merge_into
+from marketframe.sinks.files import partition_value
+from marketframe.sinks.merge import merge_counts, merge_into
+from marketframe.sinks.versions import VersionedTable
+
+
+def partitions_of(df: DataFrame, by: str, column: str) -> list[str]:
+    """The months or days that occur in ``column``: one value each, however many rows there are."""
+    return [row[0] for row in df.select(partition_value(df, by, column)).distinct().collect()]
 
 
 class Store:
@@ -22,33 +27,30 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return bool(self.table(name).versions())
 
     # Bars, partitioned by month of date.
-    def write_bars(self, bars: DataFrame) -> None:
-        files.write_partitioned(bars.select(*schemas.BARS.columns), self.path("bars"), "month", "date", ("ticker", "date"))
+    def write_monthly(self, name: str, bars: DataFrame, months: list[str] | None = None) -> None:
+        """Bar rows of any columns; with ``months``, in place of only these."""
+        self.table(name).write(bars, partition_value(bars, "month", "date"), ("ticker", "date"), months)
 
-    def read_bars(self) -> DataFrame:
-        return files.read_partitioned(self.spark, self.path("bars"), schemas.BARS.ddl)
+    def write_bars(self, bars: DataFrame, months: list[str] | None = None) -> None:
+        self.write_monthly("bars", bars.select(*schemas.BARS.columns), months)
+
+    def read_bars(self, months: list[str] | None = None, version: int | None = None) -> DataFrame:
+        return self.table("bars").read(schemas.BARS.ddl, version, months)
 
     def upsert_bars(self, batch: DataFrame, as_of_lit) -> DataFrame:
-        """Merge a one-row-per-key batch into the touched month partitions only.
+        """Merge a one-row-per-key batch into the months it touches.
 
         Returns the batch counts (rows, inserted, updated).
         """
-        from marketframe.sinks.merge import merge_counts
-
-        month = files.partition_value(batch, "month", "date")
-        touched = batch.select(month.alias(files.PARTITION_COLUMN)).distinct()
-        stored = self.spark.read.schema(f"{schemas.BARS.ddl}, {files.PARTITION_COLUMN} string").parquet(self.path("bars"))
-        target = stored.join(F.broadcast(touched), files.PARTITION_COLUMN, "left_semi").drop(files.PARTITION_COLUMN)
+        months = partitions_of(batch, "month", "date")
+        target = self.read_bars(months)
         counts = merge_counts(target, batch, ["ticker", "date"]).collect()
         merged = merge_into(
             target,
@@ -58,70 +60,64 @@ class Store:
             on_update={"updated_at": as_of_lit},
             on_insert={"created_at": as_of_lit, "updated_at": F.lit(None), "adjusted_for_splits": F.lit(False)},
         )
-        staged = files.materialize(self.spark, merged, "bars-merge")
-        self.write_bars(staged)
+        self.write_bars(merged, months)
         return self.spark.createDataFrame(counts)
 
     # Options, partitioned by day of snapshot.
-    def replace_snapshots(self, options: DataFrame, snapshots: DataFrame) -> None:
+    def replace_snapshots(self, options: DataFrame, snapshots: DataFrame) -> DataFrame:
         """Store ``options`` in place of all rows of exactly these ``snapshots``.
 
-        Other snapshots of the same days stay. Only the touched days are
-        rewritten; a day that ends without rows keeps an empty file.
+        Other snapshots of the same days stay, and other days are not read. Returns the
+        tickers that had or have quotes in the snapshots.
+
+        The table ``option_snapshots`` lists which ticker has quotes at which time, so
+        that a ticker's latest snapshot is found without a scan of the options.
         """
+        days = partitions_of(snapshots, "day", "snapshot_ts")
         options = options.select(*schemas.OPTIONS.columns)
-        day = files.partition_value(options, "day", "snapshot_ts").alias(files.PARTITION_COLUMN)
-        held = None
-        if self.exists("options"):
-            ddl = f"{schemas.OPTIONS.ddl}, {files.PARTITION_COLUMN} string"
-            touched = snapshots.select(day).distinct()
-            # One row per day, so it fits in memory however many quotes there are.
-            held = self.spark.read.schema(ddl).parquet(self.path("options"))
-            held = held.join(F.broadcast(touched), files.PARTITION_COLUMN, "left_semi")
-            kept = held.join(snapshots.select("snapshot_ts").distinct(), "snapshot_ts", "left_anti")
-            options = kept.select(*options.columns).unionByName(options)
-        merged = files.materialize(self.spark, options, "options-merge")
-        emptied = []
-        if held is not None:
-            days = held.select(files.PARTITION_COLUMN).distinct()
-            emptied = days.join(merged.select(day).distinct(), files.PARTITION_COLUMN, "left_anti").collect()
-        files.write_partitioned(merged, self.path("options"), "day", "snapshot_ts", ("ticker", "expiration"))
-        for row in emptied:
-            files.write_table(merged.limit(0), f"{self.path('options')}/{files.PARTITION_COLUMN}={row[0]}")
-
-    def read_options(self) -> DataFrame:
-        return files.read_partitioned(self.spark, self.path("options"), schemas.OPTIONS.ddl)
-
-    def write_monthly(self, name: str, bars: DataFrame) -> None:
-        """Bar rows of any columns, partitioned by month of date."""
-        files.write_partitioned(bars, self.path(name), "month", "date", ("ticker", "date"))
+        replaced = snapshots.select("snapshot_ts").distinct()
+        held = self.read_options(days)
+        merged = held.join(replaced, "snapshot_ts", "left_anti").select(*options.columns).unionByName(options)
+        self.table("options").write(merged, partition_value(merged, "day", "snapshot_ts"), ("ticker", "expiration"), days)
+        listed = self.table("option_snapshots")
+        before = listed.read(schemas.OPTION_SNAPSHOTS, partitions=days).join(replaced, "snapshot_ts", "left_semi")
+        now = self.read_options(days).select("ticker", "snapshot_ts").distinct()
+        listed.write(now, partition_value(now, "day", "snapshot_ts"), ("ticker",), days)
+        return before.unionByName(now.join(replaced, "snapshot_ts", "left_semi").select(*before.columns)).select("ticker").distinct()
+
+    def read_options(self, days: list[str] | None = None) -> DataFrame:
+        return self.table("options").read(schemas.OPTIONS.ddl, partitions=days)
+
+    def latest_options(self, tickers: DataFrame) -> DataFrame:
+        """The quotes of each of these tickers' latest snapshot; only the days that hold one are read."""
+        listed = self.table("option_snapshots").read(schemas.OPTION_SNAPSHOTS).join(tickers, "ticker", "left_semi")
+        latest = listed.groupBy("ticker").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+        return self.read_options(partitions_of(latest, "day", "snapshot_ts")).join(latest, ["ticker", "snapshot_ts"], "left_semi")
 
     # Whole tables.
     def write(self, name: str, df: DataFrame) -> None:
-        files.write_table(df, self.path(name))
+        self.table(name).write(df)
 
-    def read(self, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        return self.table(name).read(schema)
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        self.table(name).append(df)
 
     def merge(self, name: str, batch: DataFrame, ddl: str, key: list[str], update_cols: list[str]) -> None:
         """Upsert a one-row-per-key batch: matches replace ``update_cols``, other stored rows stay."""
-        if self.exists(name):
-            merged = merge_into(self.read(name, ddl), batch, key, update_cols)
-            batch = files.materialize(self.spark, merged, f"{name}-merge")
-        self.write(name, batch)
+        self.write(name, merge_into(self.read(name, ddl), batch, key, update_cols))
 
-    def replace_keys(self, name: str, df: DataFrame, key: list[str]) -> None:
-        """Last write wins per key: rows of ``df`` replace stored rows with the same key."""
+    def replace_keys(self, name: str, df: DataFrame, key: list[str], keys: DataFrame | None = None) -> None:
+        """Last write wins per key: rows of ``df`` replace stored rows with the same key, and with one of ``keys`` if given."""
         if self.exists(name):
-            old = self.spark.read.schema(df.schema).parquet(self.path(name))
-            kept = old.join(df.select(*key).distinct(), key, "left_anti")
-            merged = files.materialize(self.spark, kept.unionByName(df), f"{name}-merge")
-        else:
-            merged = df
-        self.write(name, merged)
+            gone = df.select(*key) if keys is None else df.select(*key).unionByName(keys.select(*key))
+            df = self.read(name, df.schema).join(gone.distinct(), key, "left_anti").select(*df.columns).unionByName(df)
+        self.write(name, df)
+
+    def log_validation(self, runs: DataFrame) -> None:
+        """Record validation results, one row per job and run; a run that is repeated replaces its row."""
+        self.replace_keys("quality_log", runs.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.QUALITY_LOG.items()]), ["dag_id", "run_id"])
 
 
 def new_store(spark: SparkSession, purpose: str = "store") -> Store:

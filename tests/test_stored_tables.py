@@ -84,7 +84,7 @@ def test_a_single_failed_snapshot_fails_its_run(spark, tmp_path):
 def test_corporate_actions_merge_and_adjust_with_every_split(spark, sf001):
     store = new_store(spark, "test")
     first = jobs.corporate_actions_load(spark, sf001, store=store).collect()
-    adjusted = store.read("adjusted_bars", spark.read.parquet(store.path("adjusted_bars")).schema)
+    adjusted = store.read("adjusted_bars")
     expected = tables.split_adjusted_bars(spark, sf001)
     assert adjusted.exceptAll(expected).isEmpty() and expected.exceptAll(adjusted).isEmpty()
     assert sorted(map(str, jobs.corporate_actions_load(spark, sf001, store=store).collect())) == sorted(map(str, first))
@@ -144,17 +144,17 @@ def test_payloads_are_classified_strictly(spark):
 def test_reports_write_what_they_return(spark, sf001):
     store = new_store(spark, "test")
     bars = tables.upsert_bars(spark, sf001, store=store)
-    counts = spark.read.parquet(store.path("bar_merges")).collect()[0]
+    counts = store.read("bar_merges").collect()[0]
     assert counts["batch_rows"] == counts["inserted"] + counts["updated"] > 0
     assert bars.filter("updated_at = timestamp_ntz'2024-12-31 23:59:59'").count() == counts["updated"]
     options = tables.upsert_options(spark, sf001, store)
     assert options.count() == tables.stored_options(spark, sf001).count() > 0
     statuses = tables.classify_payloads(spark, sf001, store)
     tables.classify_payloads(spark, sf001, store)
-    assert spark.read.parquet(store.path("quarantine")).count() == statuses.filter("status <> 'ok'").count() > 0
+    assert store.read("quarantine").count() == statuses.filter("status <> 'ok'").count() > 0
     documents = serving.latest_price_documents(spark, sf001, store=store)
-    assert spark.read.parquet(store.path("documents")).count() == documents.count() > 0
+    assert store.read("documents").count() == documents.count() > 0
     gated = new_store(spark, "test")
     history = quality.gated_bar_history(spark, sf001, gated)
     assert history.select(F.count_distinct("ticker", "date")).first()[0] == history.count()
-    assert spark.read.parquet(gated.path("quality_log")).count() == quality.bar_verdicts(quality.bar_batches(spark, sf001)).count()
+    assert gated.read("quality_log").count() == quality.bar_verdicts(quality.bar_batches(spark, sf001)).count()
