@@ -54,3 +54,6 @@ CONSTITUENT_COLUMNS = ((0, "Symbol"), (4, "Ticker"))
 
 # Option snapshots keep this many nearest expirations per ticker.
 NEAREST_EXPIRATIONS = 3
+
+# Requests that the bar vendor allows per minute.
+REQUESTS_PER_MINUTE = 5

@@ -104,6 +104,24 @@ def month_ranges(spark: SparkSession, first_month: dt.date, last_month: dt.date)
     return spark.range(months).select(start.alias("range_start"), F.last_day(start).alias("range_end"))
 
 
+def closing_time(d: F.Column) -> F.Column:
+    """New York time at which the session of a date ends: 16:00, or the listed early close cut to the minute."""
+    parts = F.split(F.trim(F.col("_early_close")), ":")
+    hour = F.coalesce(parts[0].try_cast("int"), F.lit(16))
+    minute = F.when(parts[0].try_cast("int").isNotNull(), F.coalesce(parts[1].try_cast("int"), F.lit(0)))
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hour, F.coalesce(minute, F.lit(0)), F.lit(0))
+
+
+def session_closes(spark: SparkSession, calendar: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per trading day of a span: when it closes in UTC, and when the next trading day does."""
+    listed = calendar.agg(F.max("cal_date")).collect()[0][0] or last
+    spine = date_spine(spark, first, max(last, listed) + dt.timedelta(days=7))
+    days = with_trading_flag(spine, calendar, keep=("_early_close",)).where("is_trading_day")
+    closes = days.select("date", F.convert_timezone(F.lit(NY_ZONE), F.lit("UTC"), closing_time(F.col("date"))).alias("closes_at"))
+    following = F.lead("closes_at").over(Window.orderBy("date")).alias("next_closes_at")
+    return closes.select("date", "closes_at", following).where(F.col("date") <= date_lit(last))
+
+
 def market_open_flags(times: DataFrame, calendar: DataFrame, ts_col: str = "snapshot_ts") -> DataFrame:
     """Whether the market was open at each UTC instant, in New York local time.
 
@@ -115,15 +133,9 @@ def market_open_flags(times: DataFrame, calendar: DataFrame, ts_col: str = "snap
         F.convert_timezone(F.lit("UTC"), F.lit(NY_ZONE), F.col(ts_col)).alias("ny_time"),
     ).withColumn("_local_date", F.to_date("ny_time"))
     flagged = with_trading_flag(local, calendar, "_local_date", keep=("_early_close",))
-    parts = F.split(F.trim(F.col("_early_close")), ":")
-    close_hour = F.coalesce(parts[0].try_cast("int"), F.lit(16))
-    close_minute = F.when(parts[0].try_cast("int").isNotNull(), F.coalesce(parts[1].try_cast("int"), F.lit(0)))
     d = F.col("_local_date")
     open_ts = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(9), F.lit(30), F.lit(0))
-    close_ts = F.make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d), close_hour, F.coalesce(close_minute, F.lit(0)), F.lit(0)
-    )
-    is_open = F.col("is_trading_day") & (F.col("ny_time") >= open_ts) & (F.col("ny_time") <= close_ts)
+    is_open = F.col("is_trading_day") & (F.col("ny_time") >= open_ts) & (F.col("ny_time") <= closing_time(d))
     return flagged.select(ts_col, "ny_time", is_open.alias("is_open"))
 
 

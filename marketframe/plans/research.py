@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import defaults
-from marketframe.functions.columns import plus_seconds, ts_lit
-from marketframe.operators import activity, feeds, history, stored
+from marketframe.functions.columns import date_lit, plus_seconds, ts_lit
+from marketframe.operators import activity, feeds, history, risk, stored, timeliness
 from marketframe.operators import calendar as cal
 from marketframe.operators.serving import validation_key
+from marketframe.operators.universe import active_universe
 from marketframe.plans import tables
-from marketframe.plans.calendar import calendar, session_dates
+from marketframe.plans.calendar import calendar, missing_bars, session_dates
 from marketframe.plans.prices import stored_bars
 from marketframe.plans.quality import bar_batches, bar_verdicts
 from marketframe.sinks.files import materialize
@@ -136,6 +137,42 @@ def feed_reconciliation(spark: SparkSession, root: str, store: Store | None = No
     return activity.feed_reconciliation(compared)
 
 
+def feed_latency(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Per vendor and landing run, how long after the close bars arrived; late ones are written one by one."""
+    store = store or new_store(spark, "feed-latency")
+    landings = read_landed(spark, root, "bar_landings")
+    span = landings.agg(F.min("date"), F.max("date")).first()
+    closes = cal.session_closes(spark, calendar(spark, root), *(day or defaults.LAST_SESSION for day in span))
+    arrived = materialize(spark, timeliness.arrivals(landings, closes), "arrivals")
+    store.write("late_arrivals", arrived.filter("late").drop("late"))
+    return timeliness.feed_latency(arrived)
+
+
+def approx_missing_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading day, about how many active tickers have no landed bar yet."""
+    active = active_universe(tables.build_universe(spark, root))
+    return timeliness.approx_missing_tickers(read_landed(spark, root, "bar_landings"), active, session_dates(spark, root))
+
+
+def refetch_plan(spark: SparkSession, root: str, rate: int = defaults.REQUESTS_PER_MINUTE) -> DataFrame:
+    """The vendor requests that fill all gaps in the stored bars of active tickers."""
+    active = active_universe(tables.build_universe(spark, root))
+    every_day = F.explode(F.sequence(date_lit(defaults.FIRST_SESSION), date_lit(defaults.LAST_SESSION)))
+    unseen = active.join(stored_bars(spark, root), "ticker", "left_anti").select("ticker", every_day.alias("date"))
+    unseen = unseen.join(session_dates(spark, root), "date", "left_semi").select("ticker", "date")
+    return timeliness.refetch_plan(missing_bars(spark, root).unionByName(unseen), rate)
+
+
+def liquidity_profile(
+    spark: SparkSession, root: str, window: int = 20, position: float = 1_000_000.0, participation: float = 0.1
+) -> DataFrame:
+    return risk.liquidity_profile(stored_bars(spark, root), window, position, participation)
+
+
+def risk_history(spark: SparkSession, root: str, decay: float = 0.94) -> DataFrame:
+    return risk.risk_history(total_returns(spark, root), decay)
+
+
 def feed_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Required columns of the tabular, option and JSON feeds: how many rows lack them or have another type."""
     bars, options, json = (spark.read.parquet(table_path(root, name)) for name in ("bar_landings", "option_chains", "bar_payloads"))
