@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # Elements whose text is not shown as text at all.
 UNREAD = {"script", "style", "template", "noscript", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
 # Elements that stand for something other than the article.
-APART = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset", "label", "datalist"}
+APART = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "textarea", "fieldset", "label", "datalist"}
 ARTICLE = {"article", "main"}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rb rt rp s samp small span strike strong "
@@ -32,7 +32,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the left ends an open element of the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in the class, id or role of an element that stands for boilerplate, or for the article.
+# Words in the class, id or role of an element that stands for boilerplate, or for the article. The names are
+# hints: some pages put all they have in a form or in an element whose class says what else the page can do.
 APART_NAMES = set(
     "ad ads advert adverts advertisement advertising adsense alert banner bio breadcrumb breadcrumbs comment "
     "comments consent contentinfo cookie cookies copyright disclaimer discussion disqus footer form gdpr login masthead menu "
@@ -41,8 +42,8 @@ APART_NAMES = set(
     "subscribe subscription tags teaser toc toolbar topbar trending widget".split()
 )
 ARTICLE_NAMES = set("article articlebody body content entry main post prose story text".split())
-# With one of these, a class tells what an element has around it, not what it is.
-ABOUT_LAYOUT = {"with", "without", "has", "no", "layout", "wrapper"}
+# With one of these, a class tells what an element has around it, what it is about or can do, not what it is.
+ABOUT_LAYOUT = set("with without has no layout wrapper category tag topic type format status open closed enabled disabled".split())
 
 # Costs, in the units of the classifier's score.
 PRIOR, PER_WORD, MOST_WORDS, HEADING, LINKED, IN_ARTICLE, IS_APART = -0.75, 0.1, 30, 0.5, -4.0, 2.0, -10.0
@@ -61,9 +62,20 @@ class Element:
     tag: str
     in_article: bool
     apart: bool
+    hint: int = -1  # the nearest element, this one included, whose name hints at boilerplate
     children: int = -1  # the last block directly under this element
 
 
+@dataclass
+class Hint:
+    """An element whose name hints at boilerplate, and what would go with it."""
+
+    above: int
+    chars: int = 0  # of text without a further hint or link
+    marks: int = 0  # headings and article elements
+    holds: bool = True
+
+
 @dataclass
 class Block:
     """A run of text without block-level markup, and the classifier's score for it being content."""
@@ -73,18 +85,52 @@ class Block:
     near: list[tuple[int, float]] = field(default_factory=list)
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, hints: list[Hint]) -> Element:
     names = set()
-    if "=" in attributes:
+    if "=" in attributes and tag not in ("html", "body"):
         for found in _NAMES.finditer(attributes):
-            names.update(word.lower() for word in _NAME_WORDS.findall(found[1] or found[2] or found[3] or ""))
-    if tag in ("html", "body") or names & ABOUT_LAYOUT:
-        names = set()
+            for name in (found[1] or found[2] or found[3] or "").split():
+                words = {word.lower() for word in _NAME_WORDS.findall(name)}
+                if not words & ABOUT_LAYOUT:
+                    names |= words
     # An article's own header holds its title; one outside of any article is the page's.
     is_header = (tag == "header" or "header" in names) and not (parent.in_article or names & ARTICLE_NAMES)
-    is_apart = tag in APART or is_header or bool(names & APART_NAMES)
     in_article = parent.in_article or tag in ARTICLE or bool(names & ARTICLE_NAMES)
-    return Element(tag, in_article, parent.apart or is_apart)
+    opened = Element(tag, in_article, parent.apart or tag in APART, parent.hint)
+    if tag == "form" or is_header or names & APART_NAMES:
+        hints.append(Hint(parent.hint))
+        opened.hint = len(hints) - 1
+    elif (tag in ARTICLE or tag == "h1") and not opened.apart and opened.hint >= 0:
+        hints[opened.hint].marks += 1
+    return opened
+
+
+def check_hints(hints: list[Hint], free: int, marks: int) -> None:
+    """Give up the hints that would take most of the page with them.
+
+    ``free`` characters and ``marks`` headings or articles are under no hint. A hint
+    doesn't hold if far more text goes with it than is left without it, unless the page has
+    its headings or articles elsewhere: then it is a long comment or advert. Those that
+    enclose most are judged first.
+    """
+    sizes = [hint.chars for hint in hints]
+    for i, hint in reversed(list(enumerate(hints))):
+        if hint.above >= 0:
+            hints[hint.above].marks += hint.marks
+            sizes[hint.above] += sizes[i]
+        else:
+            marks += hint.marks
+    for i in sorted(range(len(hints)), key=lambda i: -sizes[i]):
+        hint = hints[i]
+        while hint.holds and hint.chars > 2 * free and (hint.marks or not marks):
+            hint.holds = False
+            if hint.above < 0:
+                free += hint.chars
+                break
+            hints[hint.above].chars += hint.chars
+            hint = hints[hint.above]
+    for hint in hints:
+        hint.holds |= hint.above >= 0 and hints[hint.above].holds
 
 
 def blocks(html: str | None) -> list[Block]:
@@ -92,18 +138,27 @@ def blocks(html: str | None) -> list[Block]:
     html = html or ""
     found: list[Block] = []
     opened = [Element("", False, False)]
+    hints: list[Hint] = []
+    under: list[int] = []
+    free = marks = 0
     parts: list[str] = []
     linked, at, fewest, depth = 0, 0, 1, 1
 
     def flush() -> None:
-        nonlocal linked, fewest, depth
+        nonlocal linked, fewest, depth, free
         raw = "".join(parts)
         text = " ".join((unescape(raw) if "&" in raw else raw).split())
         if text:
             own, above = opened[-1], opened[-2] if len(opened) > 1 else opened[-1]
             score = PRIOR + PER_WORD * min(text.count(" ") + 1, MOST_WORDS) + LINKED * min(linked / len(raw), 1)
             score += HEADING * (own.tag in ("h1", "h2", "h3")) + IN_ARTICLE * own.in_article
-            score += IS_APART * (own.apart or (not own.in_article and bool(_LEGAL.match(text))))
+            is_apart = own.apart or (not own.in_article and bool(_LEGAL.match(text)))
+            score += IS_APART * is_apart
+            if not is_apart:
+                free += (len(raw) - linked) * (own.hint < 0)
+                if own.hint >= 0:
+                    hints[own.hint].chars += len(raw) - linked
+            under.append(-1 if is_apart else own.hint)
             block = Block(text, score)
             if found:
                 block.near.append((len(found) - 1, NEARNESS / max(depth + len(opened) - 2 * fewest, 1)))
@@ -149,8 +204,12 @@ def blocks(html: str | None) -> list[Block]:
             elif tag not in VOID:
                 if opened[-1].tag == "p" or opened[-1].tag in ENDS.get(tag, ()):
                     close(len(opened) - 1)
-                opened.append(_open(tag, markup[3], opened[-1]))
+                opened.append(_open(tag, markup[3], opened[-1], hints))
+                marks += (tag in ARTICLE or tag == "h1") and not opened[-1].apart and opened[-1].hint < 0
     flush()
+    check_hints(hints, free, marks)
+    for block, hint in zip(found, under):
+        block.score += IS_APART * (hint >= 0 and hints[hint].holds)
     return found
 
 
