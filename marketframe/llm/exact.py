@@ -1,9 +1,10 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is a table of (digest, keep_id), bucketed and sorted by digest. New
-documents are first reduced to one row per digest; a sort-merge anti-join, for
-which the index is neither shuffled nor sorted again, finds the digests it
-lacks, and those are appended.
+documents are first reduced to one row per digest; a sort-merge anti-join finds
+the digests that the index lacks, and those are appended. The index is not
+shuffled for it. Each bucket has a sorted file per batch that added to it, so it is
+sorted as a whole when it is read.
 """
 
 from __future__ import annotations

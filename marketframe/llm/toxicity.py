@@ -11,6 +11,8 @@ beyond that is its evidence, which a logistic curve turns into a probability.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.corpus import stage
-from marketframe.llm.ngram_classifier import fit_logistic
+from marketframe.llm.ngram_classifier import fit_logistic, sample_texts
 
 # Size of the filter that spares counting most tokens that toxic texts lack; a full one only spares less.
 FILTER_BITS = 25
@@ -34,19 +36,29 @@ STANDARD_ERRORS = 3.0
 # Weight of the prior: as if so many words of the corpus had been read in either class.
 PRIOR_WORDS = 10_000.0
 
+# White space, punctuation and symbols beyond ASCII separate words, too.
+_SEPARATORS = re.compile(
+    "[%s]+" % "".join(re.escape(chr(c)) for c in range(0x80, 0x20000) if unicodedata.category(chr(c)) in ("Cc", "Cf") or unicodedata.category(chr(c))[0] in "ZPS")
+)
 _APART = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
 def tokens(text: str | None) -> np.ndarray:
     """One column per word of a text and one row per length of token, the bytes packed into integers.
 
-    Words are runs of letters and digits, A-Z as a-z. A token that equals the
-    word's longer one is 0.
+    Words are runs of letters and digits, A-Z as a-z. Some scripts have no spaces between
+    words; in them, and in all others with three bytes or more a character, a word starts at
+    every character. A token that equals the word's longer one is 0.
     """
-    raw = b" " + (text or "").encode().lower().translate(_APART) + b" " * 8
-    inside = np.frombuffer(raw, np.uint8) != 0x20
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
-    lengths = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1 - starts
+    text = text or ""
+    if not text.isascii():
+        text = _SEPARATORS.sub(" ", text)
+    raw = b" " + text.encode().lower().translate(_APART) + b" " * 8
+    letters = np.frombuffer(raw, np.uint8)
+    inside = letters != 0x20
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | (letters[1:] >= 0xE0))) + 1
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    lengths = ends[np.searchsorted(ends, starts, "right")] - starts
     ahead = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))[starts]
     found = np.zeros((len(TOKEN_BYTES), len(starts)), np.uint64)
     for row, size in enumerate(TOKEN_BYTES):
@@ -199,7 +211,7 @@ def train(corpus: DataFrame, labelled: DataFrame, sample_rows: int = 20_000) ->
     """Learn from ``labelled`` (text, label 0 or 1), with ``corpus`` (text) as the prior.
 
     All rows are counted, and every token of the toxic ones is weighed; the model
-    holds those with proven log-odds. ``sample_rows`` bounds the scored texts on
+    holds those with proven log-odds. ``sample_rows`` bounds the distinct texts on
     which the calibration is fitted. Without toxic rows nothing is found toxic.
     """
     toxic, clean = (labelled.filter(F.col("label") == label).select("text") for label in (1, 0))
@@ -218,8 +230,8 @@ def train(corpus: DataFrame, labelled: DataFrame, sample_rows: int = 20_000) ->
     shares = (proven["clean"].to_numpy(float)[order] + 0.5) / (totals[1] + 1)
     model = Model(lexicon[order], weights, score_decay(weights, shares))
 
-    scored = labelled.select(_segment_scores(model)("text").alias("found"), F.xxhash64("text").alias("hash"), "label")
-    sample = scored.orderBy("hash", "label").limit(sample_rows).select("found.length", "found.scores", "label").toPandas()
+    scored = sample_texts(labelled, sample_rows).select("hash", "label", _segment_scores(model)("text").alias("found"))
+    sample = scored.orderBy("hash", "label").select("found.length", "found.scores", "label").toPandas()
     return calibrate(model, sample["length"].to_numpy(), list(sample["scores"]), sample["label"].to_numpy(int))
 
 

@@ -31,3 +31,12 @@ def test_stages_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_row_that_landed_several_times_is_packed_once(spark, tmp_path):
+    rows = [(1, text(1)), (1, text(1)), (1, text(1)), (None, text(2)), (None, text(2)), (3, text(3))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], COLUMNS).repartition(3)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(r["doc_id"] or 0 for r in packed.collect()) == [0, 1, 3]

@@ -114,3 +114,27 @@ def test_absence_from_clean_texts_is_evidence():
     toxic, clean = np.array([5e3, 5e3, 5e3, 250e6]), np.array([0, 1, 95e3, 4.75e9])
     never, once, as_often = toxicity.log_odds(toxic, clean, toxic + clean)
     assert never == pytest.approx(once, abs=0.1) and never > 5 and as_often < 0
+
+
+def test_words_end_at_any_separator_and_start_anywhere_without_spaces():
+    """The insults are made up for this test."""
+    known = set(toxicity.tokens("zonkhead").ravel().tolist())
+    for text in ("a\u00a0zonkhead", "so\u2014zonkhead", "\u201czonkhead\u201d", "l\u2019zonkhead", "\u3000zonkhead\u3002"):
+        assert known <= set(toxicity.tokens(text).ravel().tolist()), text
+    insult, sentence = "\u86cb\u5934", "\u4f60\u662f\u4e2a\u5927\u86cb\u5934\u5427\u6211\u8bf4"
+    assert set(toxicity.tokens(insult + sentence[-3:])[:, 0].tolist()) & set(toxicity.tokens(sentence).ravel().tolist())
+    assert toxicity.tokens(sentence).shape[1] == len(sentence)
+
+
+def test_an_insult_is_found_in_scripts_without_spaces(spark):
+    """Sentences of random characters, some with an insult that is made up for this test."""
+    own = random.Random(3)
+
+    def sentence(toxic):
+        text = "".join(chr(own.randrange(0x4E00, 0x4E40)) for _ in range(80))
+        return text[:30] + "\u86cb\u5934\u5927" * toxic + text[30:]
+
+    labelled = spark.createDataFrame([(sentence(i % 4 == 0), int(i % 4 == 0)) for i in range(800)], COLUMNS)
+    scored = spark.createDataFrame([(sentence(i % 2), i % 2) for i in range(60)], COLUMNS)
+    scored = scored.select("label", toxicity.scored_texts(toxicity.train(labelled, labelled))("text")["score"].alias("score")).collect()
+    assert all((r["score"] >= 0.5) == bool(r["label"]) for r in scored)
