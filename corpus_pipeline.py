@@ -6,7 +6,7 @@ every stage's result as Parquet to the shared checkpoint folder and reads it
 back, so a lost executor repeats part of one stage at most.
 
 Documents with a null ``doc_id`` or text pass through like others (a null text
-is empty), rows that repeat an id share its verdict, columns beyond those of
+is empty), a row that landed several times is packed once, columns beyond those of
 ``documents`` are carried along, and empty tables give empty results.
 """
 
@@ -26,8 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return keep_documents(docs, jobs.deduplicate_documents(docs).filter("kept"))
+    """One document of each group of equal texts, and one row of it if it landed several times."""
+    kept = jobs.deduplicate_documents(docs).filter("kept").select(F.col("doc_id").alias("_id"), "text_sha256")
+    rows = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    same = rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_digest"] == kept["text_sha256"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
