@@ -36,10 +36,10 @@ STANDARD_ERRORS = 3.0
 # Weight of the prior: as if so many words of the corpus had been read in either class.
 PRIOR_WORDS = 10_000.0
 
-# White space, punctuation and symbols beyond ASCII separate words, too.
-_SEPARATORS = re.compile(
-    "[%s]+" % "".join(re.escape(chr(c)) for c in range(0x80, 0x20000) if unicodedata.category(chr(c)) in ("Cc", "Cf") or unicodedata.category(chr(c))[0] in "ZPS")
-)
+# White space, punctuation and symbols beyond ASCII separate words, too. Those beyond 16 bits, mostly emoji, are left
+# out: with them in the set, searching for it takes a hundred times as long.
+_KINDS = {c: unicodedata.category(chr(c)) for c in range(0x80, 0x10000)}
+_SEPARATORS = re.compile("[%s]+" % "".join(re.escape(chr(c)) for c, kind in _KINDS.items() if kind[0] in "ZPS" or kind in ("Cc", "Cf")))
 _APART = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
