@@ -59,8 +59,8 @@ def test_backfill_replays_and_alerts(spark, sf001):
     first = research.archive_backfill(spark, sf001, store)
     again = research.archive_backfill(spark, sf001, store)
     assert first.exceptAll(again).isEmpty() and first.count() == again.count() >= stored_bars(spark, sf001).count()
-    log = spark.read.parquet(store.path("delivery_log"))
-    assert log.filter("not validation_success").count() == spark.read.parquet(store.path("alerts")).count() > 0
+    log = store.read("delivery_log")
+    assert log.filter("not validation_success").count() == store.read("alerts").count() > 0
 
 
 def test_total_return_reinvests_adjusted_dividends(spark):
@@ -121,7 +121,7 @@ def test_breadth_and_its_document(spark, sf001):
     stats = research.market_stats(spark, sf001, store=store)
     assert stats.agg(F.sum("bars")).first()[0] == stored_bars(spark, sf001).count()
     assert stats.filter("advancers + decliners + unchanged > bars").isEmpty()
-    document = spark.read.parquet(store.path("documents")).collect()
+    document = store.read("documents").collect()
     assert len(document) == 1 and str(stats.agg(F.max("date")).first()[0]) in document[0]["document"]
 
 
@@ -129,7 +129,7 @@ def test_feeds_compare_key_by_key(spark, sf001):
     store = new_store(spark, "test")
     found = research.feed_reconciliation(spark, sf001, store)
     total = found.agg(F.sum(F.col("matching") + F.col("differing") + F.col("only_tabular")), F.sum("differing")).first()
-    assert total[0] == stored_bars(spark, sf001).count() and total[1] == spark.read.parquet(store.path("feed_differences")).count()
+    assert total[0] == stored_bars(spark, sf001).count() and total[1] == store.read("feed_differences").count()
 
 
 def test_validation_documents_expire(spark, sf001):
