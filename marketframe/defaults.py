@@ -48,6 +48,8 @@ QUOTA_LIMIT = 1000
 # Indicator series the economic job needs, and their staleness limit.
 REQUIRED_INDICATORS = ("DFF", "T10Y2Y", "UNRATE")
 STALE_AFTER_DAYS = 90
+# Indicators that prices are compared with.
+MARKET_INDICATORS = (*REQUIRED_INDICATORS, "CPIAUVSL", "GDP", "VIX", "VVIX")
 
 # Index pages: (table index, header text) of the member column.
 CONSTITUENT_COLUMNS = ((0, "Symbol"), (4, "Ticker"))

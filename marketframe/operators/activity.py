@@ -12,14 +12,16 @@ from marketframe.functions.columns import normalize_ticker
 VALUES = ("open", "high", "low", "close", "volume")
 
 
-def option_summary(options: DataFrame, bars: DataFrame) -> DataFrame:
-    """Volumes, open interest, put-call ratio and at-the-money volatility per ticker, snapshot and expiration.
-
-    The spot price is the open of the snapshot's day, the last one known then.
-    """
+def with_spot(options: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the share's price as ``spot``: the open of the snapshot's day, the last one known then."""
     opens = bars.filter("open <> 0").select(F.col("ticker").alias("of"), F.col("date").alias("on"), F.col("open").alias("spot"))
     on_day = (normalize_ticker("ticker") == F.col("of")) & (F.to_date("snapshot_ts") == F.col("on"))
-    contracts = options.join(opens, on_day, "left")
+    return options.join(opens, on_day, "left").drop("of", "on")
+
+
+def option_summary(options: DataFrame, bars: DataFrame) -> DataFrame:
+    """Volumes, open interest, put-call ratio and at-the-money volatility per ticker, snapshot and expiration."""
+    contracts = with_spot(options, bars)
 
     def total(column: str, side: str) -> F.Column:
         return F.sum(F.when(F.col("option_type") == side, F.coalesce(F.col(column), F.lit(0)).cast("bigint")).otherwise(0))

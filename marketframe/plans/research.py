@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe import defaults
 from marketframe.functions.columns import date_lit, plus_seconds, ts_lit
-from marketframe.operators import activity, feeds, history, risk, stored, timeliness
+from marketframe.operators import activity, feeds, history, options, risk, stored, strategy, timeliness
 from marketframe.operators import calendar as cal
 from marketframe.operators.serving import validation_key
 from marketframe.operators.universe import active_universe
@@ -173,6 +173,45 @@ def risk_history(spark: SparkSession, root: str, decay: float = 0.94) -> DataFra
     return risk.risk_history(total_returns(spark, root), decay)
 
 
+def momentum_backtest(
+    spark: SparkSession,
+    root: str,
+    first: dt.date = defaults.FIRST_SESSION,
+    last: dt.date = defaults.LAST_SESSION,
+    lookback: int = 365,
+    share: int = 10,
+    store: Store | None = None,
+) -> DataFrame:
+    """Buy the tickers that gained most over ``lookback`` days, one in ``share``, and hold them for a month.
+
+    Returns the result of each month beside that of all tickers. What was bought on each date is
+    written with its momentum and return.
+    """
+    store = store or new_store(spark, "momentum-backtest")
+    values = total_returns(spark, root).select("ticker", "date", F.col("growth").alias("value"))
+    periods = strategy.month_ends(session_dates(spark, root, first, last))
+    positions = materialize(spark, strategy.momentum_positions(values, periods, last, lookback, share), "positions")
+    store.write("bought", positions.filter("bought").drop("bought"))
+    return strategy.backtest(positions)
+
+
+def option_greeks(spark: SparkSession, root: str, rate_code: str = "DFF") -> DataFrame:
+    """How the price of every stored option quote reacts to the share price and to volatility.
+
+    The interest rate is the value of ``rate_code``, in percent, that was known on the snapshot's day.
+    """
+    rates = indicator_panel(spark, root).filter(F.col("indicator_code") == rate_code)
+    rates = rates.select("date", (F.col("value").cast("double") / 100).alias("rate"))
+    return options.option_greeks(activity.with_spot(tables.stored_options(spark, root), stored_bars(spark, root)), rates)
+
+
+def indicator_sensitivity(spark: SparkSession, root: str, codes: tuple[str, ...] = defaults.MARKET_INDICATORS) -> DataFrame:
+    """How each ticker's split-adjusted price moves with the changes of macro and volatility indicators."""
+    changes = materialize(spark, strategy.indicator_changes(tables.upsert_indicators(spark, root), codes), "indicator-changes")
+    last = changes.agg(F.max("day")).first()[0] or defaults.LAST_SESSION
+    return strategy.indicator_sensitivity(tables.split_adjusted_bars(spark, root), changes, last)
+
+
 def feed_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Required columns of the tabular, option and JSON feeds: how many rows lack them or have another type."""
     bars, options, json = (spark.read.parquet(table_path(root, name)) for name in ("bar_landings", "option_chains", "bar_payloads"))
