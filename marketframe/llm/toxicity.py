@@ -1,7 +1,7 @@
 """Toxic passages: the segments of a text whose words speak most for toxicity.
 
-Tokens are the beginnings of words, so that inflected forms share what is known
-of them. They get log-odds between toxic and clean texts, with a Dirichlet prior
+Tokens are whole words and their beginnings, so that inflected forms share what is
+known of them. They get log-odds between toxic and clean texts, with a Dirichlet prior
 from the whole corpus, so a token counts only as far as the labels prove it.
 Every word without such a token costs a little. One linear scan then finds all maximal scoring
 segments of a text. How high a segment scores by chance in a text of a given
@@ -28,8 +28,10 @@ from marketframe.llm.ngram_classifier import fit_logistic, sample_texts
 
 # Size of the filter that spares counting most tokens that toxic texts lack; a full one only spares less.
 FILTER_BITS = 25
-# Each word has a token for its first so many bytes, a space after the word included.
+# Each word has a token for its first so many bytes, a space after the word included, and a longer word one for all of it.
 TOKEN_BYTES = (8, 7, 6)
+# Whole words are hashed as polynomials in this factor, modulo 2^64.
+FACTOR = 0x9E3779B97F4A7C15
 # What a word without evidence costs, and how many standard errors an estimate must be worth.
 WORD_COST = 0.5
 STANDARD_ERRORS = 3.0
@@ -43,9 +45,18 @@ _SEPARATORS = re.compile("[%s]+" % "".join(re.escape(chr(c)) for c, kind in _KIN
 _APART = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
+def hash_words(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of all bytes of the words in a text, wherever in it they stand; none starts at 0."""
+    powers, inverses = (np.cumprod(np.full(len(letters), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.cumsum(letters * powers)
+    return (sums[starts + lengths - 1] - sums[starts - 1]) * inverses[starts]
+
+
 def tokens(text: str | None) -> np.ndarray:
     """One column per word of a text and one row per length of token, the bytes packed into integers.
 
+    The last row has hashes of whole words, where these are longer than the other tokens.
+
     Words are runs of letters and digits, A-Z as a-z. Some scripts have no spaces between
     words; in them, and in all others with three bytes or more a character, a word starts at
     every character. A token that equals the word's longer one is 0.
@@ -60,12 +71,14 @@ def tokens(text: str | None) -> np.ndarray:
     ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
     lengths = ends[np.searchsorted(ends, starts, "right")] - starts
     ahead = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))[starts]
-    found = np.zeros((len(TOKEN_BYTES), len(starts)), np.uint64)
+    found = np.zeros((len(TOKEN_BYTES) + 1, len(starts)), np.uint64)
     for row, size in enumerate(TOKEN_BYTES):
         own = np.minimum(lengths + 1, size).astype(np.uint64)
         found[row] = ahead & np.uint64(0xFFFFFFFFFFFFFFFF) >> np.uint64(8) * (np.uint64(8) - own)
         if row:
             found[row][lengths < size] = 0
+    longer = np.flatnonzero((lengths >= TOKEN_BYTES[0]) & ~inside[starts - 1])
+    found[-1, longer] = hash_words(letters, starts[longer], lengths[longer])
     return found
 
 

@@ -79,9 +79,15 @@ def test_scan_finds_all_maximal_segments():
         assert all(total == pytest.approx(sum(scores[a:b])) for a, b, total in found)
 
 
-def test_tokens_are_word_beginnings():
+def test_tokens_are_word_beginnings_and_whole_words():
     found = toxicity.tokens("Disgusting, IDIOT!")
-    assert [int(t).to_bytes(8, "little").rstrip(b"\0") for t in found[:, 0]] == [b"disgusti", b"disgust", b"disgus"]
+    assert [int(t).to_bytes(8, "little").rstrip(b"\0") for t in found[:-1, 0]] == [b"disgusti", b"disgust", b"disgus"]
+    assert found[-1, 0] > 0 == found[-1, 1]
+    own = random.Random(2)
+    words = ["".join(own.choices("abcxyz\u0434\u0436\u00e9", k=own.randint(8, 40))) for _ in range(3_000)]
+    words += [word[:-1] + "q" for word in words]
+    whole = toxicity.tokens(" ".join(words))[-1]
+    assert len(set(whole.tolist())) == len(set(words)) and whole[7] == toxicity.tokens("So, " + words[7] + "!")[-1, 1]
     assert int(found[0, 1]).to_bytes(8, "little").rstrip(b"\0") == b"idiot "
     assert toxicity.tokens(None).shape[1] == 0
 
@@ -138,3 +144,11 @@ def test_an_insult_is_found_in_scripts_without_spaces(spark):
     scored = spark.createDataFrame([(sentence(i % 2), i % 2) for i in range(60)], COLUMNS)
     scored = scored.select("label", toxicity.scored_texts(toxicity.train(labelled, labelled))("text")["score"].alias("score")).collect()
     assert all((r["score"] >= 0.5) == bool(r["label"]) for r in scored)
+
+
+def test_long_words_with_one_beginning_are_told_apart(spark):
+    """The words are made up for this test; they differ after the first eight bytes only."""
+    insult, polite = "\u0431\u0440\u043e\u043c\u043e\u0433\u043b\u0443\u043f", "\u0431\u0440\u043e\u043c\u043e\u0432\u0438\u0442"
+    labelled = spark.createDataFrame([(prose(i, [polite if i % 4 else insult] * 3), int(i % 4 == 0)) for i in range(800)], COLUMNS)
+    model = toxicity.train(labelled, labelled)
+    assert model.significant(prose(900, [insult] * 3)) and not model.significant(prose(901, [polite] * 3))
