@@ -172,9 +172,11 @@ def token_filter(known: DataFrame) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Per batch, how often each token (that passes the filter, if given) occurs; token 0 counts the words."""
     for batch in batches:
-        texts = [tokens(text) for text in batch.columns[0].to_pylist()]
-        total = sum(text.shape[1] for text in texts)
-        found = np.concatenate([text[text > 0] for text in texts])
+        total, parts = 0, []
+        for text in map(tokens, batch.columns[0].to_pylist()):
+            total += text.shape[1]
+            parts.append(text[text > 0])
+        found = np.concatenate(parts)
         if wanted is not None:
             slots = _slots(found)
             found = found[wanted[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) > 0]
