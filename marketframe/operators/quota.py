@@ -86,20 +86,47 @@ def request_quota(calls: DataFrame, window_seconds: int, limit: int) -> DataFram
     )
 
 
-def request_sessions(calls: DataFrame, window_seconds: int, limit: int) -> DataFrame:
-    """Per key and idle-gap session: first and last call, end of quota, calls, denied."""
-    unique = calls.select("call_id", "identifier", "called_at").distinct()
-    counted = sessionize(unique, window_seconds)
-    per_session = counted.groupBy("identifier", "session_start").agg(
-        F.max("called_at").alias("last_call"),
-        F.count(F.lit(1)).alias("calls"),
-        F.count_if(F.col("call_count") > limit).alias("denied"),
+def session_parts(calls: DataFrame, window_seconds: int) -> DataFrame:
+    """Sessions of distinct calls within each hour: identifier, session_start, last_call, calls.
+
+    Parts of different hours, or of different loads, become whole sessions in
+    :func:`merge_sessions`. A key has at most ``3600 / window_seconds + 1`` of them per hour.
+    """
+    # Spark's windows end at the gap; here a gap of exactly the window continues the session.
+    session = F.session_window("called_at", f"{window_seconds} seconds 1 microsecond")
+    hour = F.date_trunc("hour", "called_at")
+    parts = calls.filter("identifier is not null").groupBy("identifier", hour.alias("hour"), session.alias("session")).agg(
+        F.min("called_at").alias("session_start"), F.max("called_at").alias("last_call"), F.count("*").alias("calls")
     )
-    return per_session.select(
+    return parts.drop("hour", "session")
+
+
+def merge_sessions(parts: DataFrame, window_seconds: int, limit: int) -> DataFrame:
+    """Whole sessions from parts that come in any order and may overlap.
+
+    Two parts belong together if no gap longer than the window lies between them.
+    Per key and session: first and last call, end of quota, calls, denied.
+    """
+    by_key = Window.partitionBy("identifier").orderBy("session_start")
+    last_before = F.max("last_call").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(_gap_exceeds(F.col("session_start"), F.col("_last"), window_seconds), F.lit(True))
+    joined = parts.withColumn("_last", last_before).withColumn(
+        "_session", F.sum(starts.cast("bigint")).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sessions = joined.groupBy("identifier", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("last_call").alias("last_call"), F.sum("calls").alias("calls")
+    )
+    return sessions.select(
         "identifier",
         "session_start",
         "last_call",
         (F.col("last_call") + F.make_dt_interval(secs=F.lit(window_seconds))).alias("session_end"),
         "calls",
-        "denied",
+        F.greatest(F.col("calls") - limit, F.lit(0)).cast("bigint").alias("denied"),
     )
+
+
+def request_sessions(calls: DataFrame, window_seconds: int, limit: int) -> DataFrame:
+    """Per key and idle-gap session: first and last call, end of quota, calls, denied."""
+    unique = calls.select("call_id", "identifier", "called_at").distinct()
+    return merge_sessions(session_parts(unique, window_seconds), window_seconds, limit)

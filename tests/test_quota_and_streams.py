@@ -4,14 +4,20 @@ import datetime as dt
 import os
 import random
 import tempfile
+from functools import reduce
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.operators import quota
 from marketframe.plans import jobs, sql
 from marketframe.plans import quota as quota_plan
 from marketframe.streaming import streams
 
+CALLS = "call_id bigint, identifier string, called_at timestamp_ntz"
+
 
 def brute_force_counts(calls, window, limit):
     """Per call: position in its idle-gap session, by a plain loop over each key."""
@@ -46,12 +52,69 @@ def test_quota_matches_brute_force_across_days(spark):
                 call_id += 1
                 calls.append((call_id, key, ts))
             call_id += 1
-    df = spark.createDataFrame(calls, "call_id bigint, identifier string, called_at timestamp_ntz")
+    df = spark.createDataFrame(calls, CALLS)
     df = df.unionByName(df.limit(5))  # repeated call ids count once
     got = {r.call_id: (r.call_count, r.allowed) for r in quota.request_quota(df, 60, 3).collect()}
     assert got == brute_force_counts(calls, 60, 3)
 
 
+def brute_force_sessions(calls, window, limit):
+    """Per key and session start: last call, calls and denied calls, from the counts of the plain loop."""
+    counts = brute_force_counts(calls, window, limit)
+    sessions, start = {}, {}
+    for call_id, key, ts in sorted(set(calls), key=lambda call: (call[1], call[2], call[0])):
+        if counts[call_id][0] == 1:
+            start[key] = ts
+        last, number, denied = sessions.get((key, start[key]), (ts, 0, 0))
+        sessions[key, start[key]] = (max(last, ts), number + 1, denied + (not counts[call_id][1]))
+    return sessions
+
+
+def random_calls(seed, number, window):
+    rng = random.Random(seed)
+    ts, calls = dt.datetime(2024, 1, 1, 22, 30), []
+    for call_id in range(number):
+        ts += dt.timedelta(seconds=rng.choice([0, 1, window // 2, window, window + 1, window * 3]))
+        calls.append((call_id, rng.choice(["hot", "hot", "hot", "Hot", "k 2"]), ts))
+    return calls
+
+
+def found_sessions(df):
+    return {(r.identifier, r.session_start): (r.last_call, r.calls, r.denied) for r in df.collect()}
+
+
+def test_sessions_merge_from_parts_in_any_order(spark):
+    """Loads that are cut at random, so parts overlap and later ones bridge earlier sessions."""
+    for window in (60, 3600):
+        calls = random_calls(window, 600, window)
+        whole = quota.request_sessions(spark.createDataFrame(calls, CALLS), window, 3)
+        assert found_sessions(whole) == brute_force_sessions(calls, window, 3)
+        load = F.pmod(F.xxhash64("call_id"), F.lit(3))
+        loads = [spark.createDataFrame(calls, CALLS).filter(load == n) for n in range(3)]
+        parts = reduce(DataFrame.unionByName, [quota.session_parts(calls_of, window) for calls_of in loads])
+        assert found_sessions(quota.merge_sessions(parts, window, 3)) == brute_force_sessions(calls, window, 3)
+
+
+def test_request_session_stream_in_any_order_and_after_a_stop(spark, tmp_path):
+    """Calls land shuffled and partly twice; the stream stops after two files and goes on with the rest."""
+    calls = random_calls(5, 400, 3600)
+    landed = calls + calls[::7]
+    random.Random(6).shuffle(landed)
+    folder = tmp_path / "api_calls.parquet"
+    folder.mkdir()
+
+    def land(first, last):
+        for n in range(first, last):
+            rows = [{"call_id": i, "identifier": key, "called_at": ts} for i, key, ts in landed[n::4]]
+            pq.write_table(pa.Table.from_pylist(rows), folder / f"part-{n}.parquet")
+
+    for first, last in ((0, 2), (2, 4), (4, 4)):
+        land(first, last)
+        streamed = streams.request_session_stream(spark, str(tmp_path), limit=3, work=str(tmp_path / "work"), max_files_per_trigger=1)
+        known = [call for n in range(last) for call in landed[n::4]]
+        assert found_sessions(streamed) == brute_force_sessions(list(set(known)), 3600, 3)
+
+
 def test_session_totals_equal_quota(spark, sf001):
     per_call = quota_plan.request_quota(spark, sf001)
     sessions = quota_plan.request_sessions(spark, sf001)
