@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ SCHEMAS = {
 
 # Texts differ in length by orders of magnitude, so batches handed to Python are bounded by bytes.
 ARROW_BATCH_BYTES = "8m"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,13 +31,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it back.
 
-    What lies behind earlier stages is needed no more, but Spark deletes shuffle
-    files only once the driver's JVM collects its garbage. With a large heap that may
-    be long after the disks are full, so it is asked for before each stage.
+    Its shuffle files are removed as soon as it is written. By default they would
+    stay until the driver's JVM collects its garbage, which may be after the disks are full.
     """
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return materialize(df.sparkSession, df, purpose)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return materialize(df.sparkSession, df, purpose)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -1,11 +1,11 @@
 """Removing passages that an earlier document already has.
 
 Whether a window of words occurs elsewhere is found level by level. Only
-windows that repeat at one length are extended to twice that length (at the
-end, to the length asked for), so unique text, which is most of a corpus, drops
-out at the first and cheapest level. That level need not look at every short
-window either: of those inside a full window, the one with the least hash
-stands for all, and equal full windows choose the same one.
+windows that repeat at one length are extended to twice that length, until the
+length asked for is reached or none repeats. So unique text, which is most of a
+corpus, drops out at the first and cheapest level. The levels before the last need
+not look at every short window either: of those inside a full window, the one with
+the least hash stands for all, and equal full windows choose the same one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,18 @@ from pyspark.sql.window import Window
 from marketframe.llm.corpus import stage
 
 
+# Shorter windows than this repeat in almost any text, so comparing them would rule out little.
+SHORTEST = 5
+
+
+def levels(length: int, shortest: int = SHORTEST) -> list[int]:
+    """The window lengths to compare, each at most twice the one before, up to ``length``."""
+    sizes = [length]
+    while (half := (sizes[0] + 1) // 2) >= shortest:
+        sizes.insert(0, half)
+    return sizes
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
@@ -74,22 +86,41 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *parts])
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The short windows that stand for each document's full windows.
+def full_windows(hashes: np.ndarray, size: int, length: int, repeated: np.ndarray | None) -> np.ndarray:
+    """Starts of the windows of ``length`` words whose stand-in of ``size`` words is among the ``repeated``.
+
+    These are numbered among the text's own stand-ins in order of their hashes. None
+    stands for no earlier level: then all windows are returned.
+    """
+    if repeated is None:
+        return np.arange(max(len(hashes) - length + 1, 0))
+    seeds = window_hashes(hashes, size)
+    numbers = np.unique(seeds[chosen(seeds, length - size + 1)], return_inverse=True)[1]
+    return np.flatnonzero(np.isin(numbers, repeated))
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, list[int] | None]]:
+    """Key, hashes of the words, and what repeated at the level before, if there was one."""
+    for key, text, *repeated in zip(*(column.to_pylist() for column in batch.columns)):
+        yield key, word_hashes(text.encode().split()), repeated[0] if repeated else None
+
+
+def _seeds(batches: Iterator[pa.RecordBatch], size: int, before: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The windows of ``size`` words that stand for each document's remaining full windows.
 
     Those that repeat within a batch are settled there, and only the first of them
     goes on to be compared with other batches. ``place`` is a window's number among
     the document's own in order of their hashes.
     """
-    short = (length + 1) // 2
     for batch in batches:
         found, keys, places = [], [], []
-        for key, text in zip(*(column.to_pylist() for column in batch.columns)):
-            seeds = window_hashes(word_hashes(text.encode().split()), short)
-            own = np.unique(seeds[chosen(seeds, length - short + 1)])
-            found.append(own.view(np.int64))
-            keys.append(np.full(len(own), key))
-            places.append(np.arange(len(own)))
+        for key, hashes, repeated in _texts(batch):
+            seeds = window_hashes(hashes, size)
+            own, numbers = np.unique(seeds[chosen(seeds, length - size + 1)], return_inverse=True)
+            left = np.unique(numbers[full_windows(hashes, before, length, repeated)])
+            found.append(own[left].view(np.int64))
+            keys.append(np.full(len(left), key))
+            places.append(left)
         windows, keys, places = _joined(found), _joined(keys), _joined(places)
         later = known_earlier(windows, keys)
         repeated = np.isin(windows, windows[later])
@@ -97,20 +128,17 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield _entries(windows[repeated], keys[repeated], np.ones(repeated.sum(), bool), place=places[repeated])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The full windows around the short ones that repeat; settled if an earlier document of the batch has them."""
-    short = (length + 1) // 2
+def _windows(batches: Iterator[pa.RecordBatch], before: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The remaining full windows, ``place`` being their start; settled if an earlier document of the batch has them."""
     for batch in batches:
         found, keys, starts = [], [], []
-        for key, text, repeated in zip(*(column.to_pylist() for column in batch.columns)):
-            seeds = window_hashes(word_hashes(text.encode().split()), short)
-            of = chosen(seeds, length - short + 1)
-            at = np.flatnonzero(np.isin(np.unique(seeds[of], return_inverse=True)[1], repeated))
-            found.append(extend(seeds, length - short)[at].view(np.int64))
+        for key, hashes, repeated in _texts(batch):
+            at = full_windows(hashes, before, length, repeated)
+            found.append(window_hashes(hashes, length)[at].view(np.int64))
             keys.append(np.full(len(at), key))
             starts.append(at)
         windows, keys = _joined(found), _joined(keys)
-        yield _entries(windows, keys, known_earlier(windows, keys), start=_joined(starts))
+        yield _entries(windows, keys, known_earlier(windows, keys), place=_joined(starts))
 
 
 def without(text: str, starts: np.ndarray, length: int) -> tuple[int, int, str]:
@@ -154,15 +182,20 @@ def remove_repeated(
 
     # Settled entries are spread by their key, so a window that very many documents have fills no task.
     everywhere = Window.partitionBy("window", "apart")
-    seeds = compared.mapInArrow(partial(_seeds, length=length), "window bigint, key bigint, place bigint, apart bigint")
-    repeated = seeds.withColumn("first", F.min("key").over(everywhere)).withColumn("last", F.max("key").over(everywhere))
-    repeated = repeated.filter("apart is not null or first < last").groupBy("key").agg(F.collect_set(F.col("place").cast("int")).alias("repeated"))
-    repeated = stage(repeated, "repeated-seeds")
-
-    windows = compared.join(repeated, "key").select("key", "text", "repeated")
-    windows = windows.mapInArrow(partial(_windows, length=length), "window bigint, key bigint, start bigint, apart bigint")
-    later = windows.withColumn("first", F.min("key").over(everywhere)).filter("apart is not null or first < key")
-    starts = stage(later.groupBy("key").agg(F.collect_set(F.col("start").cast("int")).alias("starts")), "repeated-windows")
-
+    candidates, before = compared, 0
+    for size in levels(length):
+        if size < length:
+            search, repeats = partial(_seeds, size=size, before=before, length=length), F.col("first") < F.col("last")
+        else:
+            search, repeats = partial(_windows, before=before, length=length), F.col("first") < F.col("key")
+        entries = candidates.mapInArrow(search, "window bigint, key bigint, place bigint, apart bigint")
+        entries = entries.withColumn("first", F.min("key").over(everywhere)).withColumn("last", F.max("key").over(everywhere))
+        found = entries.filter(F.col("apart").isNotNull() | repeats).groupBy("key")
+        found = stage(found.agg(F.collect_set(F.col("place").cast("int")).alias("places")), f"repeated-{size}-words")
+        if found.isEmpty():
+            break
+        candidates, before = compared.join(found, "key"), size
+
+    starts = found.withColumnRenamed("places", "starts")
     cut = docs.join(starts, "key", "left").select("key", "carried", _cutter(length)("text", "starts").alias("cut"))
     return cut.select(F.col("key").alias(key), "cut.*", "carried")

@@ -98,7 +98,7 @@ def without_repeats(texts, length):
     return words, left
 
 
-@pytest.mark.parametrize("length", [2, 5, 13])
+@pytest.mark.parametrize("length", [2, 5, 13, 24])
 def test_repeated_passages_equal_brute_force(make_docs, length):
     random.seed(length)
     passages_of = [[str(random.randrange(6)) for _ in range(random.randint(1, 30))] for _ in range(12)]
@@ -117,6 +117,16 @@ def test_repeated_passages_with_null_and_repeated_ids(make_docs):
     assert passages.remove_repeated(make_docs([]).limit(0)).count() == 0
 
 
+def test_window_lengths_double_up_to_the_one_asked_for():
+    assert passages.levels(13) == [7, 13] and passages.levels(50) == [7, 13, 25, 50] and passages.levels(1) == [1]
+    assert all(b <= 2 * a for n in range(1, 200) for a, b in zip(passages.levels(n, 2), passages.levels(n, 2)[1:]))
+
+
+def test_texts_without_repeats_stay_whole(make_docs):
+    texts = [" ".join(f"{i}-{n}" for n in range(80)) for i in range(5)]
+    assert [r["kept_text"] for r in passages.remove_repeated(make_docs(texts), 50).orderBy("doc_id").collect()] == texts
+
+
 def test_window_hashes_depend_on_all_words_and_their_order():
     hashes = passages.word_hashes([b"a", b"b", b"a", b"b", b"b", b"a"])
     assert len({*passages.window_hashes(hashes, 2).tolist()}) == 3
