@@ -14,6 +14,8 @@ it holds as many of the rule's tokens as the rule has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,24 +75,31 @@ def met_by(sets: DataFrame, combinations: DataFrame) -> DataFrame:
     """
     kept = [c for c in combinations.columns if c != "antecedent"]
     index = combinations.select("*", F.explode("antecedent").alias("token"))
-    # Mining bounds the combinations, see mine_rules.
-    met = sets.select("*", F.explode("tokens").alias("token")).join(F.broadcast(index), "token")
+    met = sets.select("*", F.explode("tokens").alias("token")).join(index, "token")
     met = met.groupBy(*sets.columns, "antecedent", *kept).count()
     return met.filter(F.col("count") == F.size("antecedent")).drop("count")
 
 
-def telling_tokens(sets: DataFrame, least_rows: int, block_share: float, most: int) -> DataFrame:
-    """For each distinct ``tokens``, the ``most`` of them whose share of blocked addresses is most surely unusual.
+def frequent_items(sets: DataFrame, least_rows: int) -> DataFrame:
+    """``sets`` (tokens, verdict, number) with only the tokens that ``least_rows`` addresses or more share with some verdict.
 
-    Only tokens of ``least_rows`` addresses or more are taken. ``sets`` has tokens, verdict and number.
+    No other token is in a combination that so many share. Returns items, verdict and number.
     """
-    blocked = F.sum(F.when(F.col("verdict") == "block", F.col("number")).otherwise(0))
-    tokens = sets.select("verdict", "number", F.explode("tokens").alias("token")).groupBy("token")
-    tokens = tokens.agg(F.sum("number").alias("rows"), blocked.alias("blocked")).filter(F.col("rows") >= least_rows)
-    unusual = F.abs(F.col("blocked") - F.col("rows") * block_share) / F.sqrt("rows")
-    ranked = sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-    ranked = ranked.join(tokens.select("token", (-unusual).alias("order")), "token").groupBy("tokens")
-    return ranked.agg(F.slice(F.sort_array(F.collect_list(F.struct("order", "token"))), 1, most)["token"].alias("items"))
+    each = sets.select("*", F.explode("tokens").alias("token"))
+    often = each.filter("verdict is not null").groupBy("token", "verdict").agg(F.sum("number").alias("rows"))
+    each = each.join(often.filter(F.col("rows") >= least_rows).select("token").distinct(), "token")
+    items = each.groupBy("tokens", "verdict", "number").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    return items.groupBy("items", "verdict").agg(F.sum("number").alias("number"))
+
+
+def choices(sets: DataFrame, size: int) -> DataFrame:
+    """Each row of (items, ...) once for every ``size`` of its items, in their order."""
+    places = [f"_place{i}" for i in range(size)]
+    chosen, after = sets.filter(F.size("items") >= size), F.lit(0)
+    for i, place in enumerate(places):
+        chosen = chosen.withColumn(place, F.explode(F.sequence(after, F.size("items") - (size - i))))
+        after = F.col(place) + 1
+    return chosen.withColumn("items", F.array(*[F.get("items", F.col(place)) for place in places])).drop(*places)
 
 
 def repeated(counted: DataFrame) -> DataFrame:
@@ -118,25 +127,30 @@ def mine_rules(
     is what happens without a rule. A combination is left out if fewer of its
     tokens go with the same verdict as surely.
 
-    Mining looks at the ``most_items`` most telling tokens of an address, so its time doesn't
-    depend on how long addresses are, and ``min_support`` bounds the number of combinations
-    (to 92 per address over that share). What it finds is then counted over all tokens of all rows.
+    All combinations of up to ``max_tokens`` tokens are found. Mining lists every subset of what it
+    is given, so an address with more than ``most_items`` frequent tokens is given as all choices of
+    ``max_tokens`` of them. That counts their parts too often; what is found is counted again over all rows.
     """
     verdicts = {row["verdict"]: row["count"] for row in addresses.groupBy("verdict").count().collect()}
     rows = sum(verdicts.values())
     least = max(min_rows, -int(-min_support * rows // 1))
     shares = {verdict: verdicts.get(verdict, 0) / max(rows, 1) for verdict in ("allow", "block")}
     sets = stage(addresses.groupBy("tokens", "verdict").agg(F.count("*").alias("number")), "url-tokens")
-
-    label = F.array_compact(F.array(F.concat(F.lit(LABEL), F.col("verdict"))))
-    items = sets.join(telling_tokens(sets, least, shares["block"], most_items), "tokens", "left")
-    items = items.select(F.concat(F.coalesce("items", F.array().cast("array<string>")), label).alias("items"), "number")
-    found = FPGrowth(itemsCol="items", minSupport=min(least / max(rows, 1), 1.0)).fit(repeated(items)).freqItemsets
+    sets = stage(frequent_items(sets, least), "url-items")
+    labelled, whole = sets.filter("verdict is not null"), F.size("items") <= max(most_items, max_tokens)
+    given = labelled.filter(whole).unionByName(choices(labelled.filter(~whole), max_tokens))
+    given = given.groupBy(F.array_append("items", F.concat(F.lit(LABEL), F.col("verdict"))).alias("items"))
+    # What is given so often is frequent already.
+    given = stage(given.agg(F.least(F.sum("number"), F.lit(least)).alias("number")), "url-parts")
+    # Half a row less, as the product of share and rows is rounded up.
+    share = (least - 0.5) / (given.agg(F.sum("number")).first()[0] or 1)
+    found = FPGrowth(itemsCol="items", minSupport=min(share, 1.0)).fit(repeated(given)).freqItemsets
     antecedent = F.array_sort(F.filter("items", lambda item: ~item.startswith(LABEL)))
     found = found.filter(F.exists("items", lambda item: item.startswith(LABEL))).select(antecedent.alias("antecedent")).distinct()
     found = stage(found.filter(F.size("antecedent").between(1, max_tokens)), "url-combinations")
 
-    counted = met_by(sets, found).groupBy("antecedent")
+    held = reduce(DataFrame.unionByName, [choices(sets, size) for size in range(1, max_tokens + 1)])
+    counted = held.withColumnRenamed("items", "antecedent").join(found, "antecedent", "left_semi").groupBy("antecedent")
     counted = counted.agg(*[F.sum(F.when(F.col("verdict") == v, F.col("number")).otherwise(0)).alias(v) for v in shares], F.sum("number").alias("all"))
     sure = [F.struct(F.lit(v).alias("verdict"), (F.col(v) / F.col("all")).alias("confidence"), F.col(v).alias("rows")) for v in shares]
     rules = counted.select("antecedent", F.inline(F.array(*sure))).filter((F.col("rows") >= least) & (F.col("confidence") >= min_confidence))
