@@ -166,15 +166,14 @@ def off_calendar_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def missing_bars(bars: DataFrame, active: DataFrame, calendar: DataFrame, last: dt.date) -> DataFrame:
     """Trading days without a bar, per active ticker, from its first bar to ``last``."""
-    first_bar = bars.groupBy("ticker").agg(F.min("date").alias("_first")).join(active, "ticker", "left_semi")
-    expected = first_bar.select(
-        "ticker",
-        F.explode(
-            F.when(
-                F.col("_first") <= date_lit(last),
-                F.sequence("_first", date_lit(last), F.expr("INTERVAL 1 DAY")),
-            )
-        ).alias("date"),
-    )
-    sessions = with_trading_flag(expected, calendar).where("is_trading_day").select("ticker", "date")
-    return sessions.join(bars.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    # A month's bars are one number with a bit per day, so joins see months instead of days.
+    month, day = F.trunc("date", "month").alias("_month"), F.dayofmonth("date")
+    stored = bars.groupBy("ticker", month).agg(F.min("date").alias("_first"), F.bit_or(F.expr("shiftleft(1L, day(date))")).alias("_days"))
+    first_bar = stored.groupBy("ticker").agg(F.min("_first").alias("_first")).join(active, "ticker", "left_semi")
+    until = F.when(F.col("_first") <= date_lit(last), date_lit(last))
+    months = first_bar.select("ticker", "_first", F.explode(F.sequence(F.trunc("_first", "month"), until, F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+    months = months.join(stored.drop("_first"), ["ticker", "_month"], "left")
+    span = F.sequence(F.greatest("_month", "_first"), F.least(F.last_day("_month"), date_lit(last)), F.expr("INTERVAL 1 DAY"))
+    expected = months.select("ticker", F.coalesce("_days", F.lit(0)).alias("_days"), F.explode(span).alias("date"))
+    without = expected.filter(F.getbit("_days", day) == 0)
+    return with_trading_flag(without, calendar).where("is_trading_day").select("ticker", "date")

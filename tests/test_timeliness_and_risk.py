@@ -67,6 +67,24 @@ def test_missing_tickers_by_difference_of_sketches(spark):
     assert few[0]["approx_missing"] == 50
 
 
+def test_missing_bars_equal_a_plain_loop_and_join_months(spark):
+    random.seed(4)
+    span = [dt.date(2024, 10, 15) + dt.timedelta(days=i) for i in range(80)]
+    stored = {(ticker, day) for ticker in ("A", "B", "C") for day in span if random.random() < 0.6} | {("D", dt.date(2025, 1, 2)), ("E", dt.date(2024, 12, 31))}
+    last, holiday = dt.date(2024, 12, 31), dt.date(2024, 12, 25)
+    closed = spark.createDataFrame([(holiday, False, "Christmas", None, None, None)], schemas.LANDED["trading_calendar"])
+    bars = spark.createDataFrame([*stored, ("A", None), (None, DAY)], "ticker string, date date")
+    active = spark.createDataFrame([(ticker,) for ticker in "ABDEF"], "ticker string")
+    missing = calendar.missing_bars(bars, active, closed, last)
+    expected = []
+    for ticker in "AB":
+        first = min(day for of, day in stored if of == ticker)
+        expected += [(ticker, day) for day in span if first <= day <= last and day.weekday() < 5 and day != holiday and (ticker, day) not in stored]
+    assert sorted(tuple(row) for row in missing.collect()) == sorted(expected)
+    # Days of all tickers would outgrow the memory of a task that sorts them for a join.
+    assert "LeftAnti" not in missing._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refetching_starts_with_the_longest_gaps(spark, sf001):
     gaps = [("B", 1), ("B", 5), ("A", 2), ("A", 3), ("C", 1), ("C", 2), ("C", 9), ("D", 1)]
     missing = spark.createDataFrame([(t, dt.date(2024, 7, d)) for t, d in gaps], "ticker string, date date")
